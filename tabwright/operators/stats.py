@@ -44,10 +44,10 @@ def moments(values: Column, n: Column | None = None) -> dict[str, Column]:
     g2 = F.kurtosis(values)
     out = {
         "g1": g1,
-        "G1": F.when(cnt > 2, g1 * F.sqrt(cnt * (cnt - 1)) / (cnt - 2)),
+        "adj_G1": F.when(cnt > 2, g1 * F.sqrt(cnt * (cnt - 1)) / (cnt - 2)),
         "b1": g1 * F.pow((cnt - 1) / cnt, 1.5),
         "g2": g2,
-        "G2": F.when(cnt > 3, ((cnt + 1) * g2 + 6) * (cnt - 1) / ((cnt - 2) * (cnt - 3))),
+        "adj_G2": F.when(cnt > 3, ((cnt + 1) * g2 + 6) * (cnt - 1) / ((cnt - 2) * (cnt - 3))),
         "b2": (g2 + 3) * F.pow(1 - 1 / cnt, 2) - 3,
     }
     return out
@@ -71,7 +71,12 @@ def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), ddof: i
 
 
 def shape_moments(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), min_n: int = 1) -> DataFrame:
-    """Skewness and excess kurtosis per column in the g, G and b conventions."""
+    """Skewness and excess kurtosis per column in the g, G and b conventions.
+
+    The sample-size adjusted G1 and G2 come back as ``adj_G1`` and ``adj_G2``:
+    Spark resolves names without regard to case, so ``g1`` and ``G1`` cannot
+    both be referenced by name.
+    """
     long = melt(df, by, cols).where(F.col("value").isNotNull())
     v = F.col("value")
     m = moments(v)
