@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.plans import forum, survey
-from tabwright.session import work_dir
+from tabwright.session import job_dir
 
 
 def survey_merge_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the wide survey table."""
-    return survey.merge_wide(spark, folder, f"{work_dir(spark, 'survey_merge_wide')}/wide.parquet")
+    return survey.merge_wide(spark, folder, f"{job_dir(spark, 'survey_merge_wide', folder)}/wide.parquet")
 
 
 def forum_dump_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the forum's posts and users into the work folder, skipping tables already written."""
-    return forum.load_dump(spark, folder, f"{work_dir(spark, 'forum_dump_load')}/tables")
+    return forum.load_dump(spark, folder, f"{job_dir(spark, 'forum_dump_load', folder)}/tables")

@@ -68,6 +68,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/{job}"
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The work folder of ``job`` for one input folder: reruns on the same input find their outputs again."""
+    import hashlib
+    digest = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_dir(spark, job)}/{digest}"
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, never-used folder for one run of a job (streams, scratch tables)."""
     return f"{work_dir(spark, job)}/run-{uuid.uuid4().hex[:12]}"
