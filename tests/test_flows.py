@@ -42,20 +42,18 @@ def test_mutual_information_close_to_exact_binning(spark, sf01):
 
 
 def test_smote_laws(spark, sf01):
-    from pyspark.sql import functions as F
-    out = flows.smote_rebalance(spark, sf01).cache()
-    counts = {r.attack_type: r["count"] for r in out.groupBy("attack_type").count().collect()}
-    assert len(set(counts.values())) == 1
-    real = out.where(~F.col("synthetic"))
-    bounds = real.groupBy("attack_type").agg(*[F.min(c).alias(f"lo_{c}") for c in flows.FEATURES],
-                                             *[F.max(c).alias(f"hi_{c}") for c in flows.FEATURES])
-    j = out.where(F.col("synthetic")).join(bounds, "attack_type")
-    bad = j.where(F.exists(F.array(*[(F.col(c) < F.col(f"lo_{c}") - 1e-9) | (F.col(c) > F.col(f"hi_{c}") + 1e-9)
-                                     for c in flows.FEATURES]), lambda b: b)).count()
-    assert bad == 0
-    pdf = duckdb.sql(f"SELECT count(*) FROM (SELECT DISTINCT * FROM '{os.path.join(sf01, 'network_flows.parquet')}' "
-                     f"WHERE {' AND '.join(c + ' IS NOT NULL' for c in flows.FEATURES)})").fetchall()[0][0]
-    assert real.count() == pdf
+    pdf = flows.smote_rebalance(spark, sf01).toPandas()
+    counts = pdf.groupby("attack_type").size()
+    assert counts.nunique() == 1
+    real, synth = pdf[~pdf.synthetic], pdf[pdf.synthetic]
+    lo = real.groupby("attack_type")[flows.FEATURES].min()
+    hi = real.groupby("attack_type")[flows.FEATURES].max()
+    s_lo = synth.groupby("attack_type")[flows.FEATURES].min()
+    s_hi = synth.groupby("attack_type")[flows.FEATURES].max()
+    assert ((s_lo >= lo.loc[s_lo.index] - 1e-9) & (s_hi <= hi.loc[s_hi.index] + 1e-9)).all().all()
+    n = duckdb.sql(f"SELECT count(*) FROM (SELECT DISTINCT * FROM '{os.path.join(sf01, 'network_flows.parquet')}' "
+                   f"WHERE {' AND '.join(c + ' IS NOT NULL' for c in flows.FEATURES)})").fetchall()[0][0]
+    assert len(real) == n
 
 
 def test_smote_neighbours_on_made_up_points(spark):
