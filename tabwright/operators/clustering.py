@@ -185,3 +185,35 @@ def standardize_population(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return j.withColumns({c: F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}"))
                           .otherwise(F.lit(0.0)) for c in cols}).drop(*[f"_{p}_{c}" for c in cols for p in "ms"])
 
+
+
+def dbscan_grid(points: DataFrame, id_col: str, cols: Sequence[str], settings: Sequence[tuple[float, int]]) -> DataFrame:
+    """Cluster and noise counts of DBSCAN for every (eps, min_samples) setting, all in one pass.
+
+    Neighbour pairs are found once at the largest eps and tagged with each
+    setting they satisfy; components of every setting are found by one
+    shared label propagation over (setting, id) nodes, so the number of
+    rounds is that of the slowest setting, not the sum.
+    """
+    spark = points.sparkSession
+    grid = spark.createDataFrame([(i, float(e), int(m)) for i, (e, m) in enumerate(settings)],
+                                 "setting int, eps double, min_samples int")
+    pairs = radius_pairs(points, id_col, cols, max(e for e, _ in settings))
+    tagged = pairs.crossJoin(F.broadcast(grid)).where(F.col("dist") <= F.col("eps")).persist()
+    degree = tagged.groupBy("setting", "a").agg(F.count(F.lit(1)).alias("deg"), F.first("min_samples").alias("ms"))
+    core = degree.where(F.col("deg") >= F.col("ms")).select("setting", "a")
+    node = F.struct(F.col("setting"), F.col("a")).alias("node")
+    nodes = core.select(node)
+    core_b = core.withColumnRenamed("a", "b")
+    edges = (tagged.join(core, ["setting", "a"]).join(core_b, ["setting", "b"]).where(F.col("a") != F.col("b"))
+             .select(F.struct("setting", "a").alias("src"), F.struct(F.col("setting"), F.col("b").alias("a")).alias("dst")))
+    comp = connected_min_labels(nodes, edges)
+    clusters = comp.groupBy(F.col("node.setting").alias("setting")).agg(F.count_distinct("label").alias("clusters"),
+                                                                        F.count(F.lit(1)).alias("core_points"))
+    near_core = (tagged.join(core_b, ["setting", "b"]).select("setting", "a").distinct()
+                 .groupBy("setting").agg(F.count(F.lit(1)).alias("clustered")))
+    n = points.count()
+    out = grid.join(clusters, "setting", "left").join(near_core, "setting", "left")
+    return out.select("setting", "eps", "min_samples", F.coalesce("clusters", F.lit(0)).cast("int").alias("clusters"),
+                      F.coalesce("core_points", F.lit(0)).alias("core_points"),
+                      (F.lit(n) - F.coalesce("clustered", F.lit(0))).alias("noise"))

@@ -6,12 +6,14 @@ present, each standardised with its population deviation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabwright.operators.clustering import (assign_clusters, best_kmeans, dbscan, feature_vectors, kmeans_runs,
-                                            silhouettes, standardize_population)
+from tabwright.operators.clustering import (assign_clusters, best_kmeans, dbscan, dbscan_grid, feature_vectors,
+                                            kmeans_runs, silhouettes, standardize_population)
 from tabwright.operators.sampling import sample_rows
 from tabwright.plans.sensors import flag_readings, split_lat_long
 from tabwright.sources.tables import load_table
@@ -90,3 +92,23 @@ def dbscan_sensor_sites(spark: SparkSession, folder: str, eps: float = 0.5, min_
     return all_devices.join(clustered, "Device_id", "left").select(
         "Device_id", F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"),
         F.coalesce("is_core", F.lit(False)).alias("is_core"))
+
+
+DBSCAN_EPS_GRID = (0.2, 0.3, 0.4, 0.5, 0.6, 0.7)
+DBSCAN_MIN_SAMPLES_GRID = (3, 5, 10, 20)
+
+
+def dbscan_parameter_search(spark: SparkSession, folder: str, target: int = 2,
+                            eps_grid: Sequence[float] = DBSCAN_EPS_GRID,
+                            min_samples_grid: Sequence[int] = DBSCAN_MIN_SAMPLES_GRID) -> DataFrame:
+    """DBSCAN cluster and noise counts for each (eps, min_samples) on standardised body measures.
+
+    ``chosen`` marks the first setting in grid order (eps outer, min_samples
+    inner) whose cluster count is closest to ``target``.
+    """
+    points = standardized_measures(spark, folder)
+    settings = [(e, m) for e in eps_grid for m in min_samples_grid]
+    res = dbscan_grid(points, "SEQN", MEASURES, settings)
+    gap = F.abs(F.col("clusters") - F.lit(target))
+    best = Window.orderBy(gap, "setting")
+    return res.withColumn("chosen", F.row_number().over(best) == 1).drop("setting")

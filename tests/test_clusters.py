@@ -84,3 +84,15 @@ def test_dbscan_sites_one_row_per_device(spark, odd):
     devices = spark.read.parquet(f"{odd}/sensor_readings.parquet").select("Device_id").distinct().count()
     assert got.count() == devices == got.select("Device_id").distinct().count()
     assert got.where(F.col("is_core") & (F.col("cluster") < 0)).count() == 0
+
+
+def test_dbscan_grid_counts_match_brute_force(spark):
+    from tabwright.operators.clustering import dbscan_grid
+    rng = np.random.default_rng(11)
+    x = np.vstack([rng.normal((0, 0), 0.3, (50, 2)), rng.normal((3, 0), 0.3, (40, 2)), rng.uniform(-2, 5, (20, 2))])
+    df = spark.createDataFrame([(i, float(x[i, 0]), float(x[i, 1])) for i in range(len(x))], "id long, a double, b double")
+    settings = [(0.3, 3), (0.5, 5), (0.8, 10), (0.2, 20)]
+    got = {(r["eps"], r["min_samples"]): (r["clusters"], r["noise"]) for r in dbscan_grid(df, "id", ["a", "b"], settings).collect()}
+    for eps, ms in settings:
+        lab, _ = brute_dbscan(x, eps, ms)
+        assert got[(eps, ms)] == (len(set(lab[lab >= 0])), int((lab < 0).sum()))
