@@ -135,14 +135,20 @@ def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """(node, label): the smallest node id in each connected component of an undirected graph.
 
     Every round each node takes the smallest label among itself and its
-    neighbours; the table is checkpointed to the shared checkpoint folder
+    neighbours, then the label of that label (pointer jumping, so long
+    chains need few rounds); the table is checkpointed to the shared checkpoint folder
     each round so lineage stays short on long chains.
     """
     checkpoint_root(nodes.sparkSession)
     labels = nodes.select(F.col("node"), F.col("node").alias("label"))
     for _ in range(max_rounds):
         offers = edges.join(labels, edges["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        spread = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        # Pointer jumping: a label is itself a node of the same component, so taking its label too
+        # keeps every label inside the component and halves the distance to the minimum.
+        hop = spread.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
+        new = spread.join(hop, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
         labels = new
         if changed == 0:
