@@ -1,12 +1,11 @@
 """Order-dependent operators that stay parallel when one group is huge.
 
-A plain ``Window.partitionBy(group)`` puts a whole group in one task. Here a
-group larger than ``segment_rows`` is cut into ordered segments by a range
-partitioning on ``(group, order)``; each segment is handled by its own task and
-small per-segment totals are combined afterwards. The segment id is saved by a
-reliable checkpoint, so every later branch sees the same segments even after
-an executor is lost. Inputs at or below ``segment_rows`` rows take one plain
-window, which is what small tables need.
+A plain ``Window.partitionBy(group)`` puts a whole group in one task. Here the
+rows are cut into ordered segments by a range partitioning on
+``(group, order)``; each segment is handled by its own task and small
+per-segment totals are combined afterwards. The segmented rows are saved in the
+shared folder, so every later branch sees the same segments even after an
+executor is lost.
 """
 
 from __future__ import annotations
@@ -17,9 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.session import checkpoint_root
+from tabwright.session import saved
 
-SEGMENT_ROWS = 4_000_000
 _SEG = "_tw_seg"
 
 
@@ -35,19 +33,19 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
     return cond
 
 
-def segment(df: DataFrame, by: Sequence[str], order: Sequence, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+def segment(df: DataFrame, by: Sequence[str], order: Sequence, segment_rows: int | None = None) -> DataFrame:
     """Add an ordered segment id ``_tw_seg`` within each group of ``by``.
 
     Segments of one group are contiguous, non-overlapping ranges of ``order``,
-    numbered in increasing order.
+    numbered in increasing order. Spark sizes the segments by its shuffle
+    settings unless ``segment_rows`` asks for about that many rows in each.
     """
-    n = df.count()
-    parts = max(1, math.ceil(n / max(1, segment_rows)))
-    if parts <= 1:
-        return df.withColumn(_SEG, F.lit(0))
-    checkpoint_root(df.sparkSession)
-    ranged = df.repartitionByRange(parts, *_cols(by), *_cols(order)).withColumn(_SEG, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    keys = [*_cols(by), *_cols(order)]
+    if segment_rows:
+        ranged = df.repartitionByRange(math.ceil(max(1, df.count()) / segment_rows), *keys)
+    else:
+        ranged = df.repartitionByRange(*keys)
+    return saved(ranged.withColumn(_SEG, F.spark_partition_id()), "segments")
 
 
 def _join_small(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,7 +60,7 @@ def _join_small(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def row_number_in_group(df: DataFrame, by: Sequence[str], order: Sequence, name: str = "rn",
-                        segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+                        segment_rows: int | None = None) -> DataFrame:
     """1-based row number within each group in ``order``; ``order`` should make rows unique."""
     seg = segment(df, by, order, segment_rows)
     w = Window.partitionBy(*by, _SEG).orderBy(*_cols(order))
@@ -75,7 +73,7 @@ def row_number_in_group(df: DataFrame, by: Sequence[str], order: Sequence, name:
 
 
 def running_sum(df: DataFrame, by: Sequence[str], order: Sequence, value: str, name: str = "running_total",
-                segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+                segment_rows: int | None = None) -> DataFrame:
     """Cumulative sum of ``value`` within each group in ``order`` (rows up to and including this one)."""
     seg = segment(df, by, order, segment_rows)
     w = Window.partitionBy(*by, _SEG).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
@@ -90,7 +88,7 @@ def running_sum(df: DataFrame, by: Sequence[str], order: Sequence, value: str, n
 
 
 def lag_in_group(df: DataFrame, by: Sequence[str], order: Sequence, value: str, name: str | None = None,
-                 segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+                 segment_rows: int | None = None) -> DataFrame:
     """The previous row's ``value`` within each group in ``order``; null on a group's first row."""
     name = name or f"prev_{value}"
     seg = segment(df, by, order, segment_rows)
@@ -106,7 +104,7 @@ def lag_in_group(df: DataFrame, by: Sequence[str], order: Sequence, value: str,
 
 
 def value_rank_table(df: DataFrame, value: str, by: Sequence[str] = (), ascending: bool = True,
-                     segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+                     segment_rows: int | None = None) -> DataFrame:
     """One row per distinct non-null (group, value): count and the average rank its ties share.
 
     Rows are counted per distinct value first, so a value repeated a third of
@@ -127,7 +125,7 @@ def value_rank_table(df: DataFrame, value: str, by: Sequence[str] = (), ascendin
 
 
 def average_rank(df: DataFrame, value: str, by: Sequence[str] = (), name: str | None = None,
-                 ascending: bool = True, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+                 ascending: bool = True, segment_rows: int | None = None) -> DataFrame:
     """Attach the rank of ``value`` within its group, ties sharing their mean position; null stays null."""
     name = name or f"{value}_rank"
     ranks = value_rank_table(df, value, by, ascending, segment_rows).select(*by, value, F.col("avg_rank").alias(name))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tabwright") -> SparkSession:
@@ -79,3 +79,15 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, never-used folder for one run of a job (streams, scratch tables)."""
     return f"{work_dir(spark, job)}/run-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and return the written table.
+
+    This cuts the lineage, survives lost executors, and gives later joins the
+    table's real size to plan with.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
