@@ -71,9 +71,9 @@ def pack(docs: DataFrame, tokenizer_path: str, room: int = 2048, end_id: int = 1
             return out
 
         for batch in batches:
-            for key, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
+            for key, found in zip(batch["doc_id"].astype("Int64"), encoder.encode_all(batch["text"])):
                 keys.append(key)
-                ids.append(np.append(encoder.encode(text), np.array([end_id], "<u4")))
+                ids.append(np.append(found, np.array([end_id], "<u4")))
                 held += len(ids[-1])
                 if held >= block_tokens:
                     yield block()

@@ -63,7 +63,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         for batch in batches:
             keys = batch["doc_id"].astype("Int64").fillna(NO_KEY).astype("int64").to_numpy()
             for at in range(0, len(batch), 500):
-                ids = [np.append(encoder.encode(t), end_id).astype(dtype).tobytes() for t in batch["text"].iloc[at:at + 500]]
+                ids = [np.append(i, end_id).astype(dtype).tobytes() for i in encoder.encode_all(batch["text"].iloc[at:at + 500])]
                 part = keys[at:at + 500]
                 yield pd.DataFrame({"shard": np.searchsorted(cuts, part).astype("int32"), "key": part, "ids": ids})
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-REMEMBER = 400_000
-SLICE = 1_000_000
+REMEMBER = 250_000
+SLICE = 4_000_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -42,8 +42,10 @@ class WordEncoder:
     """Encodes texts word by word and remembers the ids of words seen before.
 
     A byte-level BPE tokenizer that puts a space in front of the word it precedes never
-    merges across a space between two visible characters, so the text may be cut there.
-    Texts with other white space beside a space are given to the tokenizer whole.
+    merges across a space between two visible characters, so texts may be cut there.
+    New words of many texts are joined and encoded in one call; the tokens' byte lengths
+    tell which ids belong to which word. Texts with other white space beside a space are
+    given to the tokenizer whole.
     """
 
     def __init__(self, tokenizer_json: str, remember: int = REMEMBER):
@@ -52,26 +54,55 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.remember, self.known = remember, {}
+        size = self.tokenizer.get_vocab_size()
+        self.widths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
+        self.remember, self.known, self.older = remember, {}, {}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids, without special tokens; none for null or an empty text."""
-        return np.frombuffer(b"".join(map(self._slice, slices(text))) if text else b"", "<u4")
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _slice(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        if not first and words:  # a slice that begins with a space
-            first, words = " " + words[0], words[1:]
-        known = self.known
-        new = {w for w in words if w not in known}
-        if first[-1:].isspace() or first == " " or any(not w or w[0].isspace() or w[-1].isspace() for w in new):
-            return self._whole([text])[0]
-        if len(known) + len(new) > self.remember:
-            known.clear()
-            new = set(words)
-        known.update(zip(new, self._whole([" " + w for w in new])))
-        return self._whole([first])[0] + b"".join([known[w] for w in words])
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None], together: int = SLICE) -> Iterator[np.ndarray]:
+        """The ids of each text, looking up the words of about ``together`` characters at a time."""
+        held, size = [], 0
+        for text in texts:
+            held.append([s.split(" ") for s in slices(text)] if text else [])
+            size += len(text or "")
+            if size >= together:
+                yield from self._encode(held)
+                held, size = [], 0
+        yield from self._encode(held)
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        ids = self._whole(" " + " ".join(words))
+        ends = np.cumsum([1 + len(w.encode()) for w in words])
+        cuts = 4 * np.append(0, 1 + np.searchsorted(np.cumsum(self.widths[ids]), ends))
+        raw, cuts = ids.tobytes(), cuts.tolist()
+        self.known.update(zip(words, [raw[a:b] for a, b in zip(cuts, cuts[1:])]))
+
+    def _encode(self, texts: list[list[list[str]]]) -> Iterator[np.ndarray]:
+        if len(self.known) > self.remember:
+            self.known, self.older = {}, self.known  # words that come again return from the older half
+        new = set().union(*[words for parts in texts for words in parts]).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new -= again
+        if words := [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]:
+            self._learn(words)
+        for parts in texts:
+            yield np.frombuffer(b"".join([self._joined(words) for words in parts]), "<u4")
+
+    def _joined(self, words: list[str]) -> bytes:
+        first = words[0]
+        start = 1
+        if not first and len(words) > 1:  # the text begins with a space
+            first, start = " " + words[1], 2
+        if not first[-1:].isspace():
+            try:
+                return self._whole(first).tobytes() + b"".join(map(self.known.__getitem__, words[start:]))
+            except KeyError:  # a word with white space at an end
+                pass
+        return self._whole(" ".join(words)).tobytes()
