@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.operators.ordered import value_rank_table
-from tabwright.session import checkpoint_root
+from tabwright.session import checkpoint_root, saved
 
 # Largest sample a silhouette may ship to every task (rows).
 MAX_SILHOUETTE_SAMPLE = 20_000
@@ -131,7 +131,7 @@ def radius_pairs(points: DataFrame, id_col: str, cols: Sequence[str], eps: float
     return pairs.select("a", "b", dist.alias("dist")).where(F.col("dist") <= F.lit(eps))
 
 
-def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_min_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): the smallest node id in each connected component of an undirected graph.
 
     Every round each node takes the smallest label among itself and its
@@ -141,7 +141,7 @@ def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     checkpoint_root(nodes.sparkSession)
     labels = nodes.select(F.col("node"), F.col("node").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         offers = edges.join(labels, edges["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
         spread = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
         # Pointer jumping: a label is itself a node of the same component, so taking its label too
@@ -153,7 +153,6 @@ def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError("label propagation did not converge")
 
 
 def dbscan(points: DataFrame, id_col: str, cols: Sequence[str], eps: float, min_samples: int) -> DataFrame:
@@ -163,21 +162,23 @@ def dbscan(points: DataFrame, id_col: str, cols: Sequence[str], eps: float, min_
     included. A border point joins the cluster of its nearest core point
     (smaller id on equal distance).
     """
-    pairs = radius_pairs(points, id_col, cols, eps).persist()
+    pairs = saved(radius_pairs(points, id_col, cols, eps), "close-points")
     degree = pairs.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
     core = degree.where(F.col("deg") >= min_samples).select("node")
     core_ids = core.select(F.col("node").alias("a"))
     core_edges = (pairs.join(core_ids, "a").join(core_ids.withColumnRenamed("a", "b"), "b")
                   .where(F.col("a") != F.col("b")).select(F.col("a").alias("src"), F.col("b").alias("dst")))
     comp = connected_min_labels(core, core_edges)
-    numbering = value_rank_table(comp.select("label").distinct(), "label").select(
-        "label", F.col("rows_before").cast("int").alias("cluster"))
-    core_cluster = comp.join(numbering, "label").select(F.col("node").alias("b"), "cluster")
-    border = (pairs.join(core_cluster, "b").join(core_ids, "a", "left_anti")
-              .groupBy("a").agg(F.min_by("cluster", F.struct("dist", "b")).alias("cluster"))
-              .select(F.col("a").alias("node"), "cluster"))
-    assigned = core_cluster.select(F.col("b").alias("node"), "cluster", F.lit(True).alias("is_core")).unionByName(
-        border.withColumn("is_core", F.lit(False)))
+    core_label = comp.select(F.col("node").alias("b"), "label")
+    border = (pairs.join(core_label, "b").join(core_ids, "a", "left_anti")
+              .groupBy("a").agg(F.min_by("label", F.struct("dist", "b")).alias("label"))
+              .select(F.col("a").alias("node"), "label"))
+    members = saved(comp.select("node", "label", F.lit(True).alias("is_core")).unionByName(
+        border.withColumn("is_core", F.lit(False))), "cluster-members")
+    # Clusters are numbered once their border points are known, as one of these may have the smallest id.
+    least = members.groupBy("label").agg(F.min("node").alias("least"))
+    order = value_rank_table(least, "least").select("least", F.col("rows_before").cast("int").alias("cluster"))
+    assigned = members.join(least.join(order, "least"), "label").select("node", "cluster", "is_core")
     out = points.select(F.col(id_col).alias("node")).join(assigned, "node", "left").select(
         F.col("node").alias(id_col), F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"),
         F.coalesce("is_core", F.lit(False)).alias("is_core"))

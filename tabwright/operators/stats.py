@@ -10,9 +10,10 @@ fully distributed alternative for groups too large for one task's memory.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,19 +134,33 @@ def pair_long(df: DataFrame, cols: Sequence[str], ordered: bool = True, include_
 
 
 def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """All ordered pairs a ≠ b: rows with both non-null and their Pearson correlation, in one aggregate."""
-    exprs = []
-    for a, b in combinations(cols, 2):
-        ca, cb = F.col(f"`{a}`").cast("double"), F.col(f"`{b}`").cast("double")
-        exprs.append(F.count_if(ca.isNotNull() & cb.isNotNull()).alias(f"n|{a}|{b}"))
-        exprs.append(corr_expr(ca, cb).alias(f"r|{a}|{b}"))
-    row = df.agg(*exprs)
-    structs = []
-    for a, b in combinations(cols, 2):
-        for x, y in ((a, b), (b, a)):
-            structs.append(F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"),
-                                    F.col(f"`n|{a}|{b}`").alias("pairs"), F.col(f"`r|{a}|{b}`").alias("pearson")))
-    return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    """All ordered pairs a ≠ b: rows with both non-null and their Pearson correlation.
+
+    Each task multiplies its rows' centred values and non-null masks as matrices, so the work is a few
+    products for each batch, not an aggregate for each pair. A constant column has no correlation.
+    """
+    values = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    centre = np.array([m or 0.0 for m in values.agg(*[F.avg(c) for c in values.columns]).first()])
+    first, second = np.nonzero(~np.eye(len(cols), dtype=bool))
+    sums = ["n", "a", "b", "aa", "bb", "ab"]
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = x = xx = xy = np.zeros((len(cols), len(cols)))
+        for batch in batches:
+            v = batch.to_numpy("float64") - centre
+            there = (~np.isnan(v)).astype("float64")
+            v = np.nan_to_num(v)
+            n, x, xx, xy = n + there.T @ there, x + v.T @ there, xx + (v * v).T @ there, xy + v.T @ v
+        found = [n, x, x.T, xx, xx.T, xy]
+        yield pd.DataFrame({"i": first, "j": second} | {k: m[first, second] for k, m in zip(sums, found)})
+
+    total = values.mapInPandas(products, "i int, j int, " + ", ".join(f"{k} double" for k in sums)).groupBy("i", "j").agg(
+        *[F.sum(k).alias(k) for k in sums])
+    va, vb = F.col("n") * F.col("aa") - F.col("a") ** 2, F.col("n") * F.col("bb") - F.col("b") ** 2
+    varies = (va > 1e-11 * F.col("n") * F.col("aa")) & (vb > 1e-11 * F.col("n") * F.col("bb"))
+    names = F.array(*[F.lit(c) for c in cols])
+    return total.select(F.get(names, F.col("i")).alias("col_a"), F.get(names, F.col("j")).alias("col_b"), F.col("n").cast("long").alias("pairs"),
+                        F.when(varies, (F.col("n") * F.col("ab") - F.col("a") * F.col("b")) / F.sqrt(va) / F.sqrt(vb)).alias("pearson"))
 
 
 def covariance_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tabwright") -> SparkSession:
@@ -70,9 +72,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """The work folder of ``job`` for one input folder: reruns on the same input find their outputs again."""
-    import hashlib
-    digest = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    """The work folder of ``job`` for one state of an input folder.
+
+    Reruns over the same files find their outputs again; files of other sizes or times lead to another folder.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .load(source).select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
+    digest = hashlib.sha256(f"{source.rstrip('/')}:{files.agg(F.sum('file')).first()[0]}".encode()).hexdigest()[:12]
     return f"{work_dir(spark, job)}/{digest}"
 
 

@@ -12,9 +12,10 @@ off. Outputs go through sinks that make a restart safe:
   the newest version of each group is the answer, so a replayed batch that
   rewrites the same rows changes nothing.
 
-Exact copies of a reading are equal in every column, arrival time included,
-so deduplication keys on the whole row plus a watermark on ``received_at``:
-state for a row is dropped once arrivals have moved past it by the delay.
+Exact copies of a reading are equal in every column, so deduplication keys on
+the whole row. Files may come in any order, so there is no watermark: a row is
+never dropped for being old, and the state holds every distinct row. Use a
+RocksDB state store where that outgrows the executors' memory.
 """
 
 from __future__ import annotations
@@ -33,18 +34,14 @@ def _read_landing(spark: SparkSession, landing: str, schema, files_per_batch: in
 
 
 def start_intake(spark: SparkSession, landing: str, schema, checkpoint: str, out_dir: str,
-                 files_per_batch: int = 8, copy_delay: str = "1 hour", once: bool = True) -> StreamingQuery:
+                 files_per_batch: int = 8, once: bool = True) -> StreamingQuery:
     """Start the intake stream: drop repeats, reject unreadable rows, route kept rows by site.
 
-    ``copy_delay`` bounds how far behind in arrival time a copy of a row may
-    come and still be recognised; it also bounds the deduplication state.
     With ``once`` the query processes what has landed and stops.
     """
     rows = _read_landing(spark, landing, schema, files_per_batch)
     cols = [F.col(f"`{c}`") for c in rows.columns]
-    # Watermarks need an instant; arrival times are local clock readings, cast once for event time.
-    arrived = rows.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-    unique = arrived.withWatermark("_arrived", copy_delay).dropDuplicates([*rows.columns, "_arrived"])
+    unique = rows.dropDuplicates(rows.columns)
     checks = row_checks()
     bad = checks["no_device"] | checks["bad_time"] | checks["temp_out"] | checks["humidity_out"]
     routed = unique.select(*cols, F.when(bad, F.lit("rejected")).otherwise(F.lit("kept")).alias("status"),

@@ -20,15 +20,14 @@ def brute_dbscan(x, eps, min_samples):
                     if label[m] == -1:
                         label[m] = i
                         stack.append(m)
-    comp = {root: rank for rank, root in enumerate(sorted(set(label[core]), key=lambda r: min(np.where(label == r)[0])))}
-    out = np.full(n, -1)
+    out = label.copy()
     for i in range(n):
-        if core[i]:
-            out[i] = comp[label[i]]
-        else:
+        if not core[i]:
             cand = [(d[i, j], j) for j in np.where(nb[i] & core)[0]]
             if cand:
-                out[i] = comp[label[min(cand)[1]]]
+                out[i] = label[min(cand)[1]]
+    order = sorted(set(out[out >= 0]), key=lambda r: min(np.where(out == r)[0]))
+    out = np.array([order.index(r) if r >= 0 else -1 for r in out])
     return out, core
 
 
@@ -44,6 +43,12 @@ def test_dbscan_matches_brute_force(spark):
         assert got == {ids[i]: (int(want[i]), bool(core[i])) for i in range(len(x))}
 
 
+def test_border_point_with_the_smallest_id_numbers_its_cluster(spark):
+    rows = [("a", 5.9), ("b1", 0.0), ("b2", 0.1), ("b3", 0.2), ("c1", 5.0), ("c2", 5.1), ("c3", 4.9), ("c4", 5.0)]
+    got = {r.id: r.cluster for r in dbscan(spark.createDataFrame(rows, "id string, x double"), "id", ["x"], 0.85, 3).collect()}
+    assert got == {"a": 0, "b1": 1, "b2": 1, "b3": 1, "c1": 0, "c2": 0, "c3": 0, "c4": 0}
+
+
 def brute_silhouette(x, lab):
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
     s = []
