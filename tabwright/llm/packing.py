@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.rows import documents
-from tabwright.llm.tokens import WordEncoder, shipped_tokenizer, tokenizer_file
+from tabwright.llm.tokens import shared_encoder, shipped_tokenizer, tokenizer_file
 
 BLOCK_TOKENS = 1 << 20
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -56,7 +56,7 @@ def pack(docs: DataFrame, tokenizer_path: str, room: int = 2048, end_id: int = 1
     shipped = shipped_tokenizer(docs.sparkSession, tokenizer_path)
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, sequences = WordEncoder(shipped.value), TaskContext.get().partitionId() << 33
+        encoder, sequences = shared_encoder(shipped.value), TaskContext.get().partitionId() << 33
         keys, ids, held = [], [], 0
 
         def block() -> pd.DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.llm.rows import documents
-from tabwright.llm.tokens import WordEncoder, shipped_tokenizer, tokenizer_file
+from tabwright.llm.tokens import shared_encoder, shipped_tokenizer, tokenizer_file
 from tabwright.session import fresh_dir, saved
 
 DOCS_PER_SHARD = 10_000
@@ -56,10 +56,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     shards = max(1, -(-docs.count() // docs_per_shard))
     steps = [k / shards for k in range(1, shards)]
     cuts = np.array(docs.agg(F.percentile_approx("doc_id", steps, max(10_000, 10 * shards))).first()[0] or [] if steps else [], "int64")
-    dtype = "<u2" if max(WordEncoder(shipped.value).tokenizer.get_vocab_size(), end_id + 1) <= 2**16 else "<u4"
+    dtype = "<u2" if max(shared_encoder(shipped.value).tokenizer.get_vocab_size(), end_id + 1) <= 2**16 else "<u4"
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(shipped.value)
+        encoder = shared_encoder(shipped.value)
         for batch in batches:
             keys = batch["doc_id"].astype("Int64").fillna(NO_KEY).astype("int64").to_numpy()
             for at in range(0, len(batch), 500):

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-REMEMBER = 250_000
+REMEMBER = 400_000
 SLICE = 4_000_000
 
 
@@ -106,3 +107,9 @@ class WordEncoder:
             except KeyError:  # a word with white space at an end
                 pass
         return self._whole(" ".join(words)).tobytes()
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that later tasks know the words of earlier ones."""
+    return WordEncoder(tokenizer_json)
