@@ -36,10 +36,8 @@ def test_word_encoder_equals_tokenizer(plain, encoder):
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=st.sampled_from(" \n\t ab'st1.,é你"), max_size=40))
-def test_word_encoder_on_any_spacing(text):
-    with open(tokens.tokenizer_file(), encoding="utf-8") as f:
-        shared = test_word_encoder_on_any_spacing.__dict__.setdefault("encoder", tokens.WordEncoder(f.read()))
-    assert shared.encode(text).tolist() == shared.tokenizer.encode(text, add_special_tokens=False).ids
+def test_word_encoder_on_any_spacing(encoder, text):
+    assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_slices_join_to_the_text():
