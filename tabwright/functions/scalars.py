@@ -163,3 +163,10 @@ def pick_option(category, key, options: Mapping[str, Sequence[str]], fallback: s
     n = F.size(arr)
     idx = (F.floor(seeded_uniform(key, seed) * n) + 1).cast("int")
     return F.when(arr.isNotNull() & (n > 0), F.element_at(arr, idx)).otherwise(F.lit(fallback))
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from one timestamp without time zone to another, to the microsecond and whatever the session's time zone."""
+    gap = end - start
+    part = lambda unit: F.date_part(F.lit(unit), gap).cast("double")
+    return part("DAY") * 24 + part("HOUR") + part("MINUTE") / 60 + part("SECOND") / 3600

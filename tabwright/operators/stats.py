@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.functions.special import chi2_tail
 from tabwright.operators.ordered import value_rank_table
 
 
@@ -268,3 +269,18 @@ def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFram
     cells = long.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select(
         "col_a", "col_b", ba.alias("bin_a"), bb.alias("bin_b"))
     return cells.groupBy("col_a", "col_b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("count"))
+
+
+def independence_test(table: Sequence[Sequence[int]]) -> tuple[float | None, int, float | None]:
+    """Pearson's chi-squared statistic (uncorrected), degrees of freedom and p-value of a small table of counts.
+
+    Empty rows and columns don't count; the statistic and the p-value are None without a degree of freedom.
+    """
+    rows = [r for r in table if sum(r)]
+    columns = [c for c in zip(*rows) if sum(c)]
+    df = max(0, len(rows) - 1) * max(0, len(columns) - 1)
+    if not df:
+        return None, 0, None
+    total, row_sums = sum(map(sum, columns)), [sum(r) for r in rows]
+    chi2 = sum((n - r * sum(c) / total) ** 2 / (r * sum(c) / total) for c in columns for n, r in zip(c, row_sums))
+    return chi2, df, chi2_tail(chi2, df)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwright.operators import stats
-from tabwright.operators.ordered import row_number_in_group
+from tabwright.operators.ordered import lag_in_group, row_number_in_group, running_sum
 from tabwright.operators.quality import profile_table
 from tabwright.sources.tables import load_table
 
@@ -253,3 +253,34 @@ def smote_rebalance(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     d = flows(spark, folder, ["flow_id", LABEL, *FEATURES])
     out = smote(d, "flow_id", LABEL, FEATURES, k=k)
     return out.select(F.col(LABEL).alias("attack_type"), "synthetic", *FEATURES)
+
+
+def traffic_bursts(spark: SparkSession, folder: str, gap: int = 3600) -> DataFrame:
+    """Runs of one host's flows of one class with at most ``gap`` seconds between neighbours.
+
+    A run begins where the flow before is missing or too long ago, and the
+    running total of beginnings numbers the runs. Both steps work on ordered
+    segments, so a host that sends a large share of all flows is spread over tasks.
+    """
+    by, order = ["host", "attack_type"], ["observed_at", "port"]
+    f = flows(spark, folder, ["id_orig_h", LABEL, "observed_at", "id_resp_p"]).groupBy(
+        F.col("id_orig_h").alias("host"), F.col(LABEL).alias("attack_type"), "observed_at", F.col("id_resp_p").alias("port")).agg(
+        F.count(F.lit(1)).alias("n"))
+    f = lag_in_group(f, by, order, "observed_at", "before")
+    late = F.col("observed_at") > F.col("before") + F.make_dt_interval(secs=F.lit(gap))
+    f = f.withColumn("begins", F.coalesce(late, F.lit(True)).cast("int")).drop("before")
+    bursts = running_sum(f, by, order, "begins", "burst").groupBy(*by, "burst")
+    return bursts.agg(F.min("observed_at").alias("started"), F.max("observed_at").alias("ended"), F.sum("n").alias("flows"),
+                      F.count_distinct("port").alias("ports")).drop("burst")
+
+
+TRAFFIC_BURSTS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM network_flows),
+p AS (SELECT id_orig_h AS host, Attack_type AS attack_type, observed_at, id_resp_p,
+             lag(observed_at) OVER (PARTITION BY id_orig_h, Attack_type ORDER BY observed_at) AS before FROM f),
+b AS (SELECT *, sum(CASE WHEN observed_at <= before + INTERVAL 3600 SECOND THEN 0 ELSE 1 END)
+             OVER (PARTITION BY host, attack_type ORDER BY observed_at) AS burst FROM p)
+SELECT host, attack_type, min(observed_at) AS started, max(observed_at) AS ended, count(*) AS flows,
+       count(DISTINCT id_resp_p) AS ports
+FROM b GROUP BY host, attack_type, burst
+"""

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwright.functions.scalars import hash_id
+from tabwright.functions.scalars import hash_id, hours_between
+from tabwright.operators.stats import exact_quantiles_by_rank
 from tabwright.operators.text import (MAX_TERMS, closest_name, extract_matches, phrase_frequencies,
                                       top_phrases_per_group, whole_word_pattern)
+from tabwright.session import saved
 from tabwright.sources.tables import load_table
 
 # Default technology vocabulary, in priority order.
@@ -135,6 +137,38 @@ SELECT CAST(year(CreationDate) AS INTEGER) AS year, count(DISTINCT AccountId) AS
 """
 
 
+def tag_answer_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question tag: questions, how many are answered, and the median hours until the first answer.
+
+    Answers dated before their question don't count. Medians are picked by rank, so a tag that most questions
+    carry is spread over tasks.
+    """
+    p = load_table(spark, folder, "posts", ["Id", "PostTypeId", "ParentId", "CreationDate", "Tags"])
+    questions = p.where("PostTypeId = 1").select("Id", "Tags", F.col("CreationDate").alias("asked"))
+    answers = p.where("PostTypeId = 2").select(F.col("ParentId").alias("Id"), F.col("CreationDate").alias("answered"))
+    first = (answers.join(questions.select("Id", "asked"), "Id").where("answered >= asked")
+             .groupBy("Id").agg(hours_between(F.min("asked"), F.min("answered")).alias("hours")))
+    tags = F.array_distinct(F.regexp_extract_all("Tags", F.lit("<([^<>]+)>"), F.lit(1)))
+    tagged = saved(questions.select("Id", F.explode(tags).alias("tag")).join(first, "Id", "left").select("tag", "hours"), "tagged-questions")
+    counts = tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("questions"), F.count("hours").alias("answered"))
+    medians = exact_quantiles_by_rank(tagged, "hours", [0.5], by=["tag"])
+    return counts.join(medians, "tag", "left").select(
+        "tag", "questions", "answered", (100.0 * F.col("answered") / F.col("questions")).alias("answered_pct"),
+        F.col("p0").alias("median_hours"))
+
+
+TAG_ANSWER_TIMES_SQL = """
+WITH q AS (SELECT Id, CreationDate AS asked, unnest(list_distinct(regexp_extract_all(Tags, '<([^<>]+)>', 1))) AS tag
+           FROM posts WHERE PostTypeId = 1),
+f AS (SELECT q.Id, min(epoch_us(a.CreationDate) - epoch_us(q.CreationDate)) / 3.6e9 AS hours
+      FROM posts q JOIN posts a ON a.ParentId = q.Id AND a.PostTypeId = 2 AND a.CreationDate >= q.CreationDate
+      WHERE q.PostTypeId = 1 GROUP BY q.Id)
+SELECT tag, count(*) AS questions, count(hours) AS answered, 100.0 * count(hours) / count(*) AS answered_pct,
+       quantile_cont(hours, 0.5) AS median_hours
+FROM q LEFT JOIN f USING (Id) GROUP BY tag
+"""
+
+
 def gazetteer_terms(countries: DataFrame) -> tuple[dict[str, str], dict[str, str]]:
     """(term → iso3 for names and aliases, iso3 → name), lower-cased, from the bounded countries table."""
     n = countries.count()

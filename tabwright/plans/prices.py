@@ -5,10 +5,11 @@ Exact repeated rows are removed first: a day that appears twice is one day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.operators.ordered import lag_in_group
+from tabwright.session import saved
 from tabwright.sources.tables import load_table
 
 Q3_START, Q3_END = "2023-07-01", "2023-09-30"
@@ -100,3 +101,33 @@ def monthly_pivot(spark: SparkSession, folder: str, year: int = 2023) -> DataFra
 
 MONTHLY_PIVOT_SQL = "WITH d AS (SELECT DISTINCT * FROM price_bars WHERE year(Date) = 2023) SELECT symbol, " + ", ".join(
     f"avg(Close) FILTER (WHERE month(Date) = {m}) AS m{m:02d}" for m in MONTHS) + " FROM d GROUP BY symbol"
+
+
+def comovers(spark: SparkSession, folder: str, k: int = 10, least_days: int = 30) -> DataFrame:
+    """The ``k`` pairs of symbols whose relative daily changes correlate most, by absolute value.
+
+    Days are matched by date; pairs with fewer than ``least_days`` common days, or with a series that is
+    constant on them, don't compete.
+    """
+    p = load_table(spark, folder, "price_bars", ["symbol", "Date", "Close"]).dropDuplicates(["symbol", "Date"])
+    p = lag_in_group(p, ["symbol"], ["Date"], "Close", "before").where("before <> 0 and Close is not null")
+    p = saved(p.select("symbol", "Date", (F.col("Close") / F.col("before") - 1).alias("change")), "price-changes")
+    a, b = (p.select("Date", F.col("symbol").alias(f"symbol_{s}"), F.col("change").alias(s)) for s in "ab")
+    pairs = a.join(b, "Date").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
+        F.count(F.lit(1)).alias("days"), F.corr("a", "b").alias("correlation"),
+        ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("vary"))
+    order = [F.abs("correlation").desc(), "symbol_a", "symbol_b"]
+    top = pairs.where((F.col("days") >= least_days) & F.col("vary")).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "symbol_a", "symbol_b", "days", "correlation")
+
+
+COMOVERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM price_bars),
+l AS (SELECT symbol, Date, Close, lag(Close) OVER (PARTITION BY symbol ORDER BY Date) AS before FROM d),
+c AS (SELECT symbol, Date, Close / before - 1 AS change FROM l WHERE before <> 0),
+p AS (SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS days, corr(a.change, b.change) AS correlation
+      FROM c a JOIN c b ON a.Date = b.Date AND a.symbol < b.symbol GROUP BY ALL
+      HAVING count(*) >= 30 AND min(a.change) < max(a.change) AND min(b.change) < max(b.change))
+SELECT CAST(row_number() OVER (ORDER BY abs(correlation) DESC, symbol_a, symbol_b) AS INTEGER) AS rank, *
+FROM p ORDER BY rank LIMIT 10
+"""

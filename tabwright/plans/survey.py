@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwright.functions.scalars import annualise, any_flag, cut, interval_band, recode, sentinel_to_null
+from tabwright.operators.stats import exact_quantiles_by_rank, independence_test
 from tabwright.sources.tables import load_table
 
 GENDER = {1.0: "male", 2.0: "female"}
@@ -232,3 +233,53 @@ SELECT CAST(r.SEQN AS BIGINT) AS seqn, CASE r.RIAGENDR WHEN 1 THEN 'male' WHEN 2
        CAST(CASE q.SMQ020 WHEN 1 THEN 1 WHEN 2 THEN 0 END AS INTEGER) AS ever_smoked
 FROM respondents r LEFT JOIN exams e USING (SEQN) LEFT JOIN questionnaires q USING (SEQN)
 """
+
+
+INCOME_GROUPS = ["lower", "middle", "upper"]
+
+
+def income_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether heart disease, cancer and smoking differ between thirds of income by more than chance.
+
+    One aggregate counts yes and no for every measure and income group; the
+    tests then work on those 18 counts.
+    """
+    r = load_table(spark, folder, "respondents", ["SEQN", "INDFMPIR"]).where("INDFMPIR is not null")
+    cuts = exact_quantiles_by_rank(r, "INDFMPIR", [1 / 3, 2 / 3]).first()
+    q = load_table(spark, folder, "questionnaires", ["SEQN", *CONDITIONS, "SMQ020"])
+    answers = {
+        "heart": any_flag(CONDITIONS[:4], 1) == 1,
+        "cancer": F.col("MCQ220") == 1,
+        "smoked": F.when(F.col("SMQ020").isin(1, 2, 3), F.col("SMQ020") == 1)}
+    group = (F.col("INDFMPIR") > F.lit(cuts["p0"])).cast("int") + (F.col("INDFMPIR") > F.lit(cuts["p1"])).cast("int")
+    counts = r.join(q, "SEQN").agg(*[F.count_if((group == g) & (a == yes)).alias(f"{m}_{g}_{yes}")
+                                     for m, a in answers.items() for g in range(3) for yes in (True, False)]).first()
+    out = []
+    for m in answers:
+        table = [(counts[f"{m}_{g}_True"], counts[f"{m}_{g}_False"]) for g in range(3)]
+        out.append((m, sum(map(sum, table)), *[100.0 * yes / (yes + no) if yes + no else None for yes, no in table],
+                    *independence_test(table)))
+    percentages = ", ".join(f"{g}_pct double" for g in INCOME_GROUPS)
+    return spark.createDataFrame(out, f"measure string, respondents bigint, {percentages}, chi2 double, df int, p_value double")
+
+
+INCOME_TESTS_SQL = """
+WITH cuts AS (SELECT quantile_cont(INDFMPIR, 1.0/3) AS c1, quantile_cont(INDFMPIR, 2.0/3) AS c2 FROM respondents),
+j AS (SELECT CASE WHEN INDFMPIR <= c1 THEN 0 WHEN INDFMPIR <= c2 THEN 1 ELSE 2 END AS g, q.*
+      FROM respondents r JOIN questionnaires q USING (SEQN), cuts WHERE INDFMPIR IS NOT NULL),
+a AS (SELECT 'heart' AS measure, g, coalesce(MCQ160B = 1, false) OR coalesce(MCQ160C = 1, false) OR coalesce(MCQ160D = 1, false)
+             OR coalesce(MCQ160E = 1, false) AS yes FROM j
+      UNION ALL SELECT 'cancer', g, MCQ220 = 1 FROM j WHERE MCQ220 IS NOT NULL
+      UNION ALL SELECT 'smoked', g, SMQ020 = 1 FROM j WHERE SMQ020 IN (1, 2, 3)),
+n AS (SELECT measure, g, yes, count(*) AS n FROM a GROUP BY ALL),
+cells AS (SELECT r.measure, coalesce(n.n, 0) AS n, r.n * c.n / t.n AS expected
+          FROM (SELECT measure, g, sum(n) AS n FROM n GROUP BY ALL) r
+          JOIN (SELECT measure, yes, sum(n) AS n FROM n GROUP BY ALL) c USING (measure)
+          JOIN (SELECT measure, sum(n) AS n FROM n GROUP BY ALL) t USING (measure)
+          LEFT JOIN n ON n.measure = r.measure AND n.g = r.g AND n.yes = c.yes),
+x AS (SELECT measure, sum((n - expected) ** 2 / expected) AS chi2 FROM cells GROUP BY measure)
+SELECT measure, count(*) AS respondents, 100.0 * avg(yes::INT) FILTER (WHERE g = 0) AS lower_pct,
+       100.0 * avg(yes::INT) FILTER (WHERE g = 1) AS middle_pct, 100.0 * avg(yes::INT) FILTER (WHERE g = 2) AS upper_pct,
+       any_value(chi2) AS chi2, CAST((count(DISTINCT g) - 1) * (count(DISTINCT yes) - 1) AS INTEGER) AS df, exp(-any_value(chi2) / 2) AS p_value
+FROM a JOIN x USING (measure) GROUP BY measure
+"""

@@ -17,6 +17,7 @@ CASES = [
     (flows.drop_correlated, flows.DROP_CORRELATED_SQL, ["feature"]),
     (flows.stratified_sample, flows.STRATIFIED_SAMPLE_SQL, ["flow_id"]),
     (flows.balanced_undersample, flows.BALANCED_UNDERSAMPLE_SQL, ["bag", "flow_id"]),
+    (flows.traffic_bursts, flows.TRAFFIC_BURSTS_SQL, ["host", "attack_type", "started"]),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     (forum.hashed_user_ids, forum.HASHED_USER_IDS_SQL, ["Id"]),
     (forum.new_accounts_per_year, forum.NEW_ACCOUNTS_SQL, ["year"]),
     (forum.country_per_capita, forum.COUNTRY_PER_CAPITA_SQL, ["iso3"]),
+    (forum.tag_answer_times, forum.TAG_ANSWER_TIMES_SQL, ["tag"]),
 ]
 
 

@@ -1,3 +1,7 @@
+import pytest
+
+from tabwright.functions.special import chi2_tail
+from tabwright.operators.stats import independence_test
 from tabwright.plans import survey
 from tests.conftest import assert_matches_sql
 
@@ -32,3 +36,17 @@ def test_smoking_yearly_matches_sql(spark, sf01, odd):
 def test_merge_wide_matches_sql(spark, sf01, tmp_path):
     out = survey.merge_wide(spark, sf01, str(tmp_path / "wide"))
     assert_matches_sql(out, sf01, survey.MERGE_WIDE_SQL, key=["seqn"])
+
+
+def test_income_tests_match_sql(spark, sf01, odd):
+    for folder in (sf01, odd):
+        assert_matches_sql(survey.income_tests(spark, folder), folder, survey.INCOME_TESTS_SQL, key=["measure"])
+
+
+def test_independence_of_small_tables():
+    # The 5% points of the distribution with one to four degrees of freedom.
+    for df, x in enumerate((3.841458820694, 5.991464547108, 7.814727903251, 9.487729036781), start=1):
+        assert chi2_tail(x, df) == pytest.approx(0.05, rel=1e-9)
+    chi2, df, _ = independence_test([(10, 20), (0, 0), (20, 10)])
+    assert (df, chi2) == (1, pytest.approx(20 / 3))
+    assert independence_test([(3, 0), (4, 0)]) == independence_test([]) == (None, 0, None)

@@ -11,6 +11,7 @@ CASES = [
     (prices.quarter_summary, prices.QUARTER_SUMMARY_SQL, ["symbol"]),
     (prices.change_outliers, prices.CHANGE_OUTLIERS_SQL, ["symbol"]),
     (prices.monthly_pivot, prices.MONTHLY_PIVOT_SQL, ["symbol"]),
+    (prices.comovers, prices.COMOVERS_SQL, ["rank"]),
 ]
 
 
