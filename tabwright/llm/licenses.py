@@ -4,7 +4,9 @@ Texts are read as overlapping windows a little longer than a notice. Windows
 and notices with an equal MinHash in any band are candidates, and a match is a
 window that holds at least 80% of a notice's five-word shingles. Such a window
 has a Jaccard similarity of at least 0.47 with the notice, so 24 bands of one
-hash miss it with a chance below one in a million.
+hash miss it with a chance below one in a million. A notice of fewer than five
+words is one shingle of its own length, sought among the text's shingles of
+that length.
 """
 
 from __future__ import annotations
@@ -19,8 +21,10 @@ WIDTH = 5
 CONTAINED = 0.8
 BANDS = 24
 
+NOTICE_COLUMNS = "license string, notice string"
 #: Usual short notices and opening sentences of public licences.
 NOTICES = [
+    ("All rights reserved", "All rights reserved."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
@@ -28,24 +32,41 @@ NOTICES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+             "Public License as published by the Free Software Foundation"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+             "Public License as published by the Free Software Foundation"),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
 
-def with_shingles(rows: DataFrame, text: str) -> DataFrame:
-    """``rows`` with hashes of the text's five-word shingles, in order, as ``shingles`` in place of the text.
+def words(text: str) -> Column:
+    """The words of a text column. Case and punctuation don't count; null has one empty word."""
+    return F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
 
-    Case and punctuation don't count. Null has none.
-    """
-    words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
-    shingles = F.transform(F.sequence(F.lit(0), F.size("_words") - WIDTH),
-                           lambda i: F.xxhash64(*[F.get(F.col("_words"), i + k) for k in range(WIDTH)]))
-    shingles = F.when(F.size("_words") >= WIDTH, shingles).otherwise(F.array().cast("array<bigint>"))
-    return rows.withColumn("_words", words).withColumn("shingles", shingles).drop("_words", text)
+
+def with_shingles(rows: DataFrame) -> DataFrame:
+    """``rows`` with hashes of the shingles of ``width`` words, in order, as ``shingles`` in place of the ``words``."""
+    word = lambda i, k: F.when(F.col("width") > k, F.get(F.col("words"), i + k))  # a null leaves the hash as it is
+    shingles = F.transform(F.sequence(F.lit(0), F.size("words") - F.col("width")),
+                           lambda i: F.xxhash64(*[word(i, k) for k in range(WIDTH)]))
+    shingles = F.when(F.size("words") >= F.col("width"), shingles).otherwise(F.array().cast("array<bigint>"))
+    return rows.withColumn("shingles", shingles).drop("words")
 
 
 def bands(shingles: Column) -> Column:
@@ -62,15 +83,17 @@ def find_notices(docs: DataFrame, notices: DataFrame) -> DataFrame:
     short list given by the caller, so their tables are broadcast. Texts without a shingle of any notice can't
     match and are left out before any window is built.
     """
-    known = with_shingles(notices.withColumn("text", F.col("notice")), "text").where(F.size("shingles") > 0)
-    known = saved(known.select("license", "notice", F.array_distinct("shingles").alias("wanted"), F.size("shingles").alias("length")), "notices")
-    any_of = known.agg(F.array_distinct(F.flatten(F.collect_list("wanted"))).alias("any_of"))
-    lengths = known.select("length").distinct()
-
-    hits = with_shingles(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text"), "text")
-    hits = hits.join(F.broadcast(any_of), F.arrays_overlap("shingles", "any_of"))
+    known = notices.withColumn("words", words("notice")).where(F.get("words", F.lit(0)) != "")
+    known = with_shingles(known.withColumn("width", F.least(F.lit(WIDTH), F.size("words"))))
+    known = saved(known.select("license", "notice", "width", F.array_distinct("shingles").alias("wanted"),
+                               F.size("shingles").alias("length")), "notices")
+    any_of = known.groupBy("width").agg(F.array_distinct(F.flatten(F.collect_list("wanted"))).alias("any_of"))
+    lengths = known.select("width", "length").distinct()
+
+    hits = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words("text").alias("words"))
+    hits = with_shingles(hits.join(F.broadcast(any_of))).where(F.arrays_overlap("shingles", "any_of"))
     step = F.greatest(F.lit(1), F.floor(F.col("length") / 2)).cast("int")
-    windows = (hits.join(F.broadcast(lengths))
+    windows = (hits.join(F.broadcast(lengths), "width")
                .withColumn("at", F.explode(F.sequence(F.lit(1), F.size("shingles"), step)))
                .withColumn("window", F.slice("shingles", F.col("at"), F.col("length") + step - 1))
                .where(F.arrays_overlap("window", "any_of")).select("doc_id", "row", "length", "at", "window"))
@@ -86,5 +109,5 @@ def find_notices(docs: DataFrame, notices: DataFrame) -> DataFrame:
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents."""
-    notices = spark.createDataFrame(NOTICES, "license string, notice string")
+    notices = spark.createDataFrame(NOTICES, NOTICE_COLUMNS)
     return find_notices(documents(spark, folder, "doc_id", "text"), notices)

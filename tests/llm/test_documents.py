@@ -237,6 +237,20 @@ def test_licence_notices(spark, folder, table):
     assert found == {(mit.iloc[0], "MIT"), (gpl.iloc[0], "GPL")}
 
 
+def licences_of(spark, texts) -> list[set[str]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    notices = spark.createDataFrame(licenses.NOTICES, licenses.NOTICE_COLUMNS)
+    found = {(r.doc_id, r.license) for r in licenses.find_notices(docs, notices).collect()}
+    return [{name for i, name in found if i == k} for k in range(len(texts))]
+
+
+def test_every_listed_notice_is_found(spark):
+    kinds = [n[0] for n in licenses.NOTICES]
+    assert {"All rights reserved", "LGPL", "AGPL", "ISC", "Unlicense", "CC0-1.0", "CC-BY-SA-4.0"} <= set(kinds)
+    found = licences_of(spark, [f"some words before\n{n[1]}\nand after it" for n in licenses.NOTICES] + ["All rights reserved.", "all rights", ""])
+    assert all(kind in names for kind, names in zip(kinds, found)) and found[-3:] == [{"All rights reserved"}, set(), set()]
+
+
 def test_personal_data(spark, folder, table):
     found = by_id(pii.document_personal_data(spark, folder))
     first, second = (table.index[table.text.str.startswith(s, na=False)][0] for s in ("write to", "call (202)"))
