@@ -248,7 +248,14 @@ def test_every_listed_notice_is_found(spark):
     kinds = [n[0] for n in licenses.NOTICES]
     assert {"All rights reserved", "LGPL", "AGPL", "ISC", "Unlicense", "CC0-1.0", "CC-BY-SA-4.0"} <= set(kinds)
     found = licences_of(spark, [f"some words before\n{n[1]}\nand after it" for n in licenses.NOTICES] + ["All rights reserved.", "all rights", ""])
-    assert all(kind in names for kind, names in zip(kinds, found)) and found[-3:] == [{"All rights reserved"}, set(), set()]
+    assert found[:-3] == [{kind} for kind in kinds] and found[-3:] == [{"All rights reserved"}, set(), set()]
+
+
+def test_other_versions_are_other_licences(spark):
+    gpl = "This work is licensed under the GNU General Public License, version {}."
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License, v. {}."
+    assert licences_of(spark, [gpl.format(2), gpl.format(3), gpl.format(1), mpl.format("1.1"), mpl.format("2.0")]) == [
+        {"GPL-2.0"}, {"GPL-3.0"}, set(), set(), {"MPL-2.0"}]
 
 
 def test_personal_data(spark, folder, table):
