@@ -3,9 +3,10 @@
 The patterns find e-mail addresses, IP addresses, card and phone numbers in
 their usual forms. The random field scores whole candidate spans, not single
 tokens, and a dynamic program over spans of bounded length chooses boundaries
-and kinds together. It learns from what the patterns find in a bounded sample
-of documents, from the same phone numbers without their country sign, and from
-a few numbers of other kinds, and adds spans where no pattern matched.
+and kinds together. It learns from a bounded sample of what the patterns find
+in all documents, with a share for each kind, from the same phone numbers
+without their country sign, and from a few numbers of other kinds, and adds
+spans where no pattern matched.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.rows import documents
+from tabwright.session import saved
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
@@ -28,8 +31,9 @@ PATTERNS = {
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-SAMPLE_DOCS = 2000
 SAMPLE_REGIONS = 250
+SAMPLE_WIDEST = 80
+SEED = b"stretches"
 LONGEST = 14
 WIDEST = 2000
 UNIT = re.compile(r"[A-Za-z]+|[0-9]+|\s+|.", re.S)
@@ -189,24 +193,43 @@ class SpanField:
         return spans[::-1]
 
 
-def learn_field(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_regions: int = SAMPLE_REGIONS) -> SpanField:
-    """A field fitted to the regions of at most ``sample_docs`` documents, at most ``sample_regions`` of them."""
-    texts = [r.text for r in docs.where(F.col("text").rlike("[0-9@]")).select("text").limit(sample_docs).toLocalIterator()]
+def sample_stretches(docs: DataFrame, share: int) -> list[str]:
+    """Short stretches of all documents: up to ``share`` different ones with each kind that the patterns find, and without any.
+
+    Those with the smallest seeded hashes are taken, so neither the order of the documents nor copies matter.
+    """
+    def least(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept: list[dict[str, int]] = [{} for _ in range(len(KINDS) + 1)]
+        for batch in batches:
+            for text in batch["text"]:
+                for _, region in regions(text):
+                    if len(region) <= SAMPLE_WIDEST:
+                        draw = int.from_bytes(hashlib.blake2b(region.encode(), digest_size=7, key=SEED).digest())
+                        for k in {s[0] for s in pattern_spans(region)} or {len(KINDS)}:
+                            kept[k][region] = draw
+            kept = [dict(sorted(of.items(), key=lambda x: x[1])[:share]) for of in kept]
+        yield pd.DataFrame([(k, draw, region) for k, of in enumerate(kept) for region, draw in of.items()], columns=["kind", "draw", "region"])
+
+    texts = docs.where(F.col("text").rlike("[0-9@]")).select("text")
+    drawn = saved(texts.mapInPandas(least, "kind int, draw long, region string"), "stretches")
+    taken = [drawn.where(F.col("kind") == k).distinct().orderBy("draw", "region").limit(share) for k in range(len(KINDS) + 1)]
+    return list(dict.fromkeys(r.region for r in reduce(DataFrame.union, taken).collect()))
+
+
+def learn_field(docs: DataFrame, sample_regions: int = SAMPLE_REGIONS) -> SpanField:
+    """A field fitted to at most ``sample_regions`` stretches of the documents, in equal shares for each kind and for none."""
     examples = [(o, []) for o in OTHERS]
-    for text in texts:
-        for _, region in regions(text):
-            if len(examples) >= sample_regions or len(region) > 80:
-                continue
-            spans, last = [], 0
-            for k, a, b in sorted(pattern_spans(region), key=lambda s: s[1]):
-                if a >= last:
-                    spans.append((k, a, b))
-                    last = b
-            examples.append((region, spans))
-            if len(spans) == 1 and KINDS[spans[0][0]] == "phone" and " " in region:
-                k, a, b = spans[0]
-                local = re.sub(r"^\+[0-9]+ ", "", region[a:b])
-                examples.append((region[:a] + local + region[b:], [(k, a, a + len(local))]))
+    for region in sample_stretches(docs, sample_regions // (len(KINDS) + 1)):
+        spans, last = [], 0
+        for k, a, b in sorted(pattern_spans(region), key=lambda s: s[1]):
+            if a >= last:
+                spans.append((k, a, b))
+                last = b
+        examples.append((region, spans))
+        if len(spans) == 1 and KINDS[spans[0][0]] == "phone" and " " in region:
+            k, a, b = spans[0]
+            local = re.sub(r"^\+[0-9]+ ", "", region[a:b])
+            examples.append((region[:a] + local + region[b:], [(k, a, a + len(local))]))
     return SpanField().fit(examples)
 
 

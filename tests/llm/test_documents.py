@@ -269,6 +269,16 @@ def test_personal_data(spark, folder, table):
     assert tuple(r)[1:5] == (0, 1, 0, 0) and f"ip:{text.index('10.20')}:{text.index('10.20') + 11}" in r.spans.split(",")
 
 
+def test_sample_for_the_field_reaches_every_kind(spark):
+    # Invented numbers: 3,000 texts with years and prices, then a few phone numbers.
+    texts = [f"sold in {1900 + i % 120} for {i}.50 each" for i in range(3000)] + [f"call +1 (202) 555-01{i} now" for i in range(10, 40)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    taken = pii.sample_stretches(docs, 20)
+    assert len(taken) == 40 and sum(t.startswith("+1") for t in taken) == 20 and taken == pii.sample_stretches(docs.repartition(5), 20)
+    field = pii.learn_field(docs)
+    assert pii.find_spans("call (303) 555-0199 now", field)[1] == [(3, 5, 19)]
+
+
 def test_random_field_learns_whole_spans():
     examples = [(s, []) for s in pii.OTHERS] + [
         ("+1 (202) 555-0143", [(3, 0, 17)]), ("(202) 555-0143", [(3, 0, 14)]), ("10.2.3.4", [(1, 0, 8)]), ("a1@b.example", [(0, 0, 12)])]
