@@ -35,7 +35,7 @@ SAMPLE_REGIONS = 250
 SAMPLE_WIDEST = 80
 SEED = b"stretches"
 LONGEST = 14
-WIDEST = 2000
+PIECE = 1000
 UNIT = re.compile(r"[A-Za-z]+|[0-9]+|\s+|.", re.S)
 #: Numbers that are no personal data: a date, times, an amount, a version, a book number, years, a fraction, a key.
 OTHERS = ("2024-01-05 08:10:00", "10:45-11:30", "12,500.00", "v1.2.3", "978-3-16-148410-0", "1994-2003 2005-2011", "3.14159265",
@@ -66,16 +66,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def regions(text: str) -> Iterator[tuple[int, str]]:
-    """Stretches of neighbouring words with a digit or an @ sign in each; spans can only lie there.
-
-    A stretch ends after ``WIDEST`` characters at the next gap, which bounds the memory for tables of numbers.
-    """
+    """Stretches of neighbouring words with a digit or an @ sign in each; spans can only lie there."""
     start = end = None
     for m in re.finditer(r"\S+", text):
         if re.search(r"[0-9@]", m[0]):
-            if start is not None and end - start > WIDEST:
-                yield start, text[start:end]
-                start = None
             if start is None:
                 start = m.start()
             end = m.end()
@@ -86,6 +80,11 @@ def regions(text: str) -> Iterator[tuple[int, str]]:
         yield start, text[start:end]
 
 
+def borders(region: str) -> list[int]:
+    """Where the units of a stretch begin, and its end."""
+    return [m.start() for m in UNIT.finditer(region)] + [len(region)]
+
+
 def features(region: str, a: int, b: int) -> list[float]:
     """What the whole span ``region[a:b]`` looks like, and what touches it."""
     span, left, right = region[a:b], region[a - 1:a], region[b:b + 1]
@@ -107,18 +106,17 @@ class SpanField:
         self.weights = np.zeros((len(features("0", 0, 1)), labels))
         self.after = np.zeros((labels, labels))
 
-    def lattice(self, region: str) -> tuple[list[int], np.ndarray, np.ndarray]:
-        """Unit borders, features of the spans by first unit and length, and which labels a span may have."""
-        edges = [m.start() for m in UNIT.finditer(region)] + [len(region)]
-        n = len(edges) - 1
-        found, allowed = np.zeros((n, LONGEST, len(self.weights))), np.full((n, LONGEST, len(self.after)), -np.inf)
+    def lattice(self, region: str, edges: list[int], first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+        """Features of the spans that begin in the units from ``first`` to before ``last``, by length, and which labels they may have."""
+        n, size = len(edges) - 1, last - first
+        found, allowed = np.zeros((size, LONGEST, len(self.weights))), np.full((size, LONGEST, len(self.after)), -np.inf)
         allowed[:, 0, 0] = 0
-        for i in range(n):
+        for i in range(first, last):
             for j in range(i + 1, min(n, i + LONGEST) + 1):
                 span = region[edges[i]:edges[j]]
                 if not span[0].isspace() and not span[-1].isspace() and len(span) > 5:
-                    found[i, j - i - 1], allowed[i, j - i - 1, 1:] = features(region, edges[i], edges[j]), 0
-        return edges, found, allowed
+                    found[i - first, j - i - 1], allowed[i - first, j - i - 1, 1:] = features(region, edges[i], edges[j]), 0
+        return found, allowed
 
     def scores(self, found: np.ndarray, allowed: np.ndarray) -> np.ndarray:
         return found @ self.weights * (np.arange(len(self.after)) > 0) + allowed
@@ -152,7 +150,8 @@ class SpanField:
         """Gradient ascent on the likelihood of ``(region, [(kind, start, end)])``."""
         ready = []
         for region, spans in examples:
-            edges, found, allowed = self.lattice(region)
+            edges = borders(region)
+            found, allowed = self.lattice(region, edges, 0, len(edges) - 1)
             starts, gold, i = {a: (k, b) for k, a, b in spans}, [], 0
             while i < len(edges) - 1:
                 k, b = starts.get(edges[i], (-1, edges[i + 1]))
@@ -172,21 +171,31 @@ class SpanField:
                 own += 0.7 * step / np.sqrt(square)
         return self
 
-    def best(self, region: str) -> list[Span]:
-        """The spans of the most likely segmentation."""
-        edges, found, allowed = self.lattice(region)
-        e, n = self.scores(found, allowed), len(found)
-        top, back = np.full((n + 1, len(self.after)), -np.inf), {}
+    def best(self, region: str, piece: int = PIECE) -> list[Span]:
+        """The spans of the most likely segmentation.
+
+        Features are made for ``piece`` units at a time, which bounds their memory in long tables of numbers; the
+        search goes on from piece to piece, so the result is that of the whole stretch.
+        """
+        edges, labels = borders(region), len(self.after)
+        n = len(edges) - 1
+        top, back = np.full((n + 1, labels), -np.inf), np.zeros((n + 1, labels, 2), np.int8)
         top[0, 0] = 0
-        for j in range(1, n + 1):
-            size = np.arange(1, min(LONGEST, j) + 1)
-            ways = top[j - size][:, :, None] + self.after + e[j - size, size - 1][:, None, :]
-            for label in range(len(self.after)):
-                s, before = np.unravel_index(ways[:, :, label].argmax(), ways.shape[:2])
-                top[j, label], back[j, label] = ways[s, before, label], (j - int(size[s]), int(before))
+        e = np.empty((0, LONGEST, labels))
+        for first in range(0, n, piece):
+            last = min(n, first + piece)
+            e = np.concatenate([e[-LONGEST:], self.scores(*self.lattice(region, edges, first, last))])
+            skipped = last - len(e)
+            for j in range(first + 1, last + 1):
+                size = np.arange(1, min(LONGEST, j) + 1)
+                ways = top[j - size][:, :, None] + self.after + e[j - size - skipped, size - 1][:, None, :]
+                for label in range(labels):
+                    s, before = np.unravel_index(ways[:, :, label].argmax(), ways.shape[:2])
+                    top[j, label], back[j, label] = ways[s, before, label], (size[s], before)
         spans, j, label = [], n, int(top[n].argmax())
         while j:
-            i, before = back[j, label]
+            size, before = map(int, back[j, label])
+            i = j - size
             if label:
                 spans.append((label - 1, edges[i], edges[j]))
             j, label = i, before

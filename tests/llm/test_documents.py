@@ -286,6 +286,18 @@ def test_random_field_learns_whole_spans():
     assert field.best("(303) 555-0199") == [(3, 0, 14)] and field.best("2023-02-07 10:20:30") == []
 
 
+def test_random_field_reads_long_lists_whole():
+    # Invented numbers.
+    phones = "(202) 555-0143 (303) 555-0199"
+    examples = [(s, []) for s in pii.OTHERS] + [(phones, [(3, 0, 14), (3, 15, 29)]), ("(202) 555-0143", [(3, 0, 14)])]
+    field = pii.SpanField().fit(examples, rounds=60)
+    for lead in ("", "7.5 ", "2024-01-05 "):
+        text = "numbers: " + lead + " ".join(f"({200 + i}) 555-{1000 + i}" for i in range(400))
+        starts = [i for i, c in enumerate(text) if c == "("]
+        assert [s for s in pii.find_spans(text, field)[1] if s[1] >= starts[0]] == [(3, i, i + 14) for i in starts]
+        assert field.best(text, 37) == field.best(text, 10**6)
+
+
 def test_empty_tables(spark, folder):
     for query in (simhash.near_duplicate_documents, digest_index.repeated_documents, mixing.mixed_words, hilbert.sharded_documents,
                   repetition.document_quality, language.document_languages, licenses.licensed_documents, pii.document_personal_data):
