@@ -139,13 +139,15 @@ def indexed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                              "size", "digest", "keys", "units", "spare"), "indexed-sets")
 
 
-def shared_lists(sets: DataFrame) -> DataFrame:
-    """``key, node, size, own, asks`` of all lists with more than one set; saved.
+def shared_lists(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """``key, node, size, own, asks`` of all lists with more than one of the indexed ``rows``; saved.
+
+    Of rows with the same set only the one in ``sets`` (``row, size, spare``) is kept.
 
     ``own`` rows are in their own band, where others look for them. A set ``asks`` in the lists that it can't spare.
     """
-    rows = sets.select("row", F.explode(F.arrays_zip("keys", "units")).alias("k")).select(F.col("k.keys").alias("key"), "row", F.col("k.units").alias("unit"))
-    met = rows.withColumn("length", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("length > 1")
+    keys = rows.select("row", F.explode(F.arrays_zip("keys", "units")).alias("k")).select(F.col("k.keys").alias("key"), "row", F.col("k.units").alias("unit"))
+    met = keys.withColumn("length", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("length > 1")
     met = saved(met, "shared-lists").join(sets.select("row", "size", "spare"), "row")
     met = met.withColumns({"role": F.expr("unit & 1"), "left_out": F.expr("unit & 2"), "segment": F.expr("unit div 4")})
     within = Window.partitionBy("row", "role", "segment")
@@ -186,13 +188,13 @@ def linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, perce
     return saved(pairs.join(left, "a").join(right, "b").where(100 * both >= percent * either).select("a", "b"), "links")
 
 
-def set_links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+def set_links(docs: DataFrame, rows: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a, b`` between different sets, enough to join all that any links would join.
 
     First every set is compared with one other: of the first sets of its lists, the one that it shares most lists
     with. Then all pairs that meet in a list and are not joined yet are compared.
     """
-    lists = shared_lists(sets)
+    lists = shared_lists(rows, sets)
     fits = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
     pair = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
     firsts = lists.groupBy("key").agg(F.min(F.struct("node", "size")).alias("f")).select("key", F.col("f.node").alias("other"), F.col("f.size").alias("other_size"))
@@ -217,8 +219,9 @@ def overlap_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     rows = indexed_sets(docs, width, percent)
     groups = saved(rows.groupBy("digest").agg(F.min("row").alias("node"), F.min("key_id").alias("least"), F.count(F.lit(1)).alias("rows"),
                                               F.min(F.when(F.size("keys") > 0, F.col("row"))).alias("signed")), "distinct-sets")
-    sets = saved(rows.join(groups.where("signed is not null").select(F.col("signed").alias("row")), "row"), "signed-sets")
-    roots = saved(connected_components(set_links(docs, sets, width, percent)), "set-roots")
+    light = rows.select("row", "key_id", "key_text", "size", "spare")
+    sets = saved(light.join(groups.where("signed is not null").select(F.col("signed").alias("row")), "row"), "signed-sets")
+    roots = saved(connected_components(set_links(docs, rows, sets, width, percent)), "set-roots")
     rooted = groups.join(roots, F.col("signed") == roots["node"], "left").select("digest", "rows", "least", F.coalesce("root", "signed", groups["node"]).alias("root"))
     rooted = saved(rooted, "rooted-sets")
     least = saved(rooted.groupBy("root").agg(F.min("least").alias("component_id"), F.count(F.lit(1)).alias("sets")), "components")
