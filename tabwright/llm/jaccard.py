@@ -26,6 +26,11 @@ from tabwright.session import saved
 WIDTH = 5
 PERCENT = 80
 REMEMBER = 1_000_000
+SHORT = 20
+ROUNDS = 1
+PLACES = 256
+STANDS = 16
+TRIES = 3
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
 
@@ -82,8 +87,8 @@ def band_plan(band: int, percent: int) -> tuple[int, np.ndarray, np.ndarray, int
     return largest, starts, mixed(starts + np.uint64(band + 1)), 1 + segments // 16
 
 
-def segment_keys(shingles: np.ndarray, band: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The keys of a set in a band, the unit each belongs to, and how many units the set can spare there.
+def segment_keys(shingles: np.ndarray, band: int, percent: int) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """The keys of a set in a band, the unit each belongs to, how many units it has there and how many it can spare.
 
     Unit ``2 * s`` is the content of segment ``s``, unit ``2 * s + 1`` the contents with one shingle left out.
     """
@@ -97,11 +102,21 @@ def segment_keys(shingles: np.ndarray, band: int, percent: int) -> tuple[np.ndar
     units = np.append(2 * np.arange(len(starts)), 2 * owner + 1)
     needed = most_apart(len(shingles), min(len(shingles), largest), percent) + 1
     empty = int((np.diff(cuts[:deep + 1]) == 0).sum())  # nothing to leave out, so their content counts twice
-    return keys.view(np.int64), units, len(starts) + deep - empty - needed
+    capacity = len(starts) + deep - empty
+    return keys.view(np.int64), units, capacity, capacity - needed
+
+
+def profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall in each of 256 equal parts of the universe, up to 255.
+
+    Two profiles never differ by more than their sets do.
+    """
+    counts = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=PLACES)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
 def indexed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One saved row for each document: ``row, key_id, key_text, size, digest, keys, units, spare``.
+    """One saved row for each document: ``row, key_id, key_text, size, digest, profile, keys, units, capacity, spare``.
 
     ``units`` are those of ``segment_keys``, doubled, plus one in the band below. A set that its task has met before
     gets no keys again, nor does one too small to have other partners than its copies.
@@ -115,49 +130,80 @@ def indexed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for text in batch["text"]:
                 shingles = shingle_set(text, width, known)
                 size, digest = len(shingles), xxhash.xxh3_128_digest(shingles.tobytes())
-                keys, units, spare = [], [], []
+                keys, units, capacity, spare = [], [], [], []
                 if size >= alone and digest not in seen:
                     band = int(np.searchsorted(edges, size, "right")) - 1
                     lower = band and -(-size * percent // 100) < edges[band]
                     for role in range(2 if lower else 1):
-                        k, u, s = segment_keys(shingles, band - role, percent)
+                        k, u, c, s = segment_keys(shingles, band - role, percent)
                         keys.append(k)
                         units.append((2 * u + role).astype(np.int32))
+                        capacity.append(c)
                         spare.append(s)
                     keys, units = np.concatenate(keys), np.concatenate(units)
                 seen.add(digest)
-                rows.append((size, digest, keys, units, spare))
+                rows.append((size, digest, profile(shingles), keys, units, capacity, spare))
                 if len(known) > REMEMBER:
                     known.clear()
-            out = pd.DataFrame(rows, columns=["size", "digest", "keys", "units", "spare"], index=batch.index)
+            out = pd.DataFrame(rows, columns=["size", "digest", "profile", "keys", "units", "capacity", "spare"], index=batch.index)
             yield pd.concat([batch[["key_id", "key_text"]], out], axis=1)
 
     # Ids travel as text, since a null among numbers would turn them all into fractions.
     rows = docs.select(*row_keys(), "text").withColumns({c: F.col(c).cast("string") for c in ("key_id", "key_text")})
-    sets = rows.mapInPandas(index, "key_id string, key_text string, size long, digest binary, keys array<long>, units array<int>, spare array<int>")
+    sets = rows.mapInPandas(index, "key_id string, key_text string, size long, digest binary, profile binary, keys array<long>, units array<int>, capacity array<int>, spare array<int>")
     return saved(sets.select(F.monotonically_increasing_id().alias("row"), F.col("key_id").cast("long"), F.col("key_text").cast("long"),
-                             "size", "digest", "keys", "units", "spare"), "indexed-sets")
+                             "size", "digest", "profile", "keys", "units", "capacity", "spare"), "indexed-sets")
 
 
 def shared_lists(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """``key, node, size, own, asks`` of all lists with more than one of the indexed ``rows``; saved.
+    """All lists with more than one of the indexed ``rows``, with a row for each set in each list; saved.
 
-    Of rows with the same set only the one in ``sets`` (``row, size, spare``) is kept.
-
-    ``own`` rows are in their own band, where others look for them. A set ``asks`` in the lists that it can't spare.
+    Of rows with the same set only the one in ``sets`` (``row, size, capacity, spare``) is kept. ``own`` says that the list is one
+    of the set's own band, ``exact`` that it is for the whole content of a segment. A set ``asks`` in a list if it can't
+    spare it; short lists are never spared. ``units`` counts what it asks for in the band, ``worth`` what the list adds.
     """
     keys = rows.select("row", F.explode(F.arrays_zip("keys", "units")).alias("k")).select(F.col("k.keys").alias("key"), "row", F.col("k.units").alias("unit"))
     met = keys.withColumn("length", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("length > 1")
-    met = saved(met, "shared-lists").join(sets.select("row", "size", "spare"), "row")
-    met = met.withColumns({"role": F.expr("unit & 1"), "left_out": F.expr("unit & 2"), "segment": F.expr("unit div 4")})
+    met = saved(met, "shared-lists").join(sets.select("row", "size", "spare", "capacity"), "row")
+    met = met.withColumns({"role": F.expr("unit & 1"), "exact": F.expr("unit & 2 = 0"), "segment": F.expr("unit div 4")})
     within = Window.partitionBy("row", "role", "segment")
-    whole = F.max(F.when(F.col("left_out") == 0, F.col("length"))).over(within)
-    parts = F.sum(F.when(F.col("left_out") > 0, F.col("length"))).over(within)
+    whole = F.max(F.when(F.col("exact"), F.col("length"))).over(within)
+    parts = F.sum(F.when(~F.col("exact"), F.col("length"))).over(within)
     # Leaving one out is of no use without the whole content, so it is spared first.
-    met = met.withColumn("cost", F.when(F.col("left_out") > 0, F.greatest(whole, parts)).otherwise(whole))
-    order = Window.partitionBy("row", "role").orderBy(F.desc("cost"), F.desc("left_out"), "segment")
-    asks = F.dense_rank().over(order) > F.get("spare", F.col("role"))
-    return saved(met.select("key", F.col("row").alias("node"), "size", (F.col("role") == 0).alias("own"), asks.alias("asks")), "lists")
+    met = met.withColumn("cost", F.when(F.col("exact"), whole).otherwise(F.greatest(whole, parts)))
+    order = Window.partitionBy("row", "role").orderBy(F.desc("cost"), "exact", "segment")
+    spared = (F.dense_rank().over(order) <= F.get("spare", F.col("role"))) & (F.col("cost") > SHORT)
+    met = met.withColumn("spared", spared)
+    band = Window.partitionBy("row", "role")
+    gone = F.size(F.collect_set(F.when(F.col("spared"), F.struct("segment", "exact"))).over(band))
+    deep = F.max(F.when(~F.col("exact") & ~F.col("spared"), 1).otherwise(0)).over(within)
+    return saved(met.select("key", F.col("row").alias("node"), "size", (F.col("role") == 0).alias("own"), "exact", (~F.col("spared")).alias("asks"),
+                            (F.get("capacity", F.col("role")) - gone).alias("units"), F.when(F.col("exact"), 1 + deep).otherwise(1).alias("worth")), "lists")
+
+
+def candidates(asking: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """``node, other, shared``: pairs of different components that share as many units as linked sets of their sizes must."""
+    others = others.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "own", "exact", "root")])
+    fits = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
+    met = asking.where("asks").join(others, "key").where((F.col("root") != F.col("other_root")) & fits & F.expr("(own or other_own) and (exact or other_exact)"))
+    worth = F.when(F.col("other_exact"), F.col("worth")).otherwise(1)
+    apart = F.floor((F.col("size") + F.col("other_size")) * (100 - percent) / (100 + percent))
+    counted = met.groupBy("node", F.col("other_node").alias("other"), "own").agg(F.sum(worth).alias("shared"), F.first(F.col("units") - apart).alias("least"))
+    return counted.where("shared >= least").select("node", "other", "shared")
+
+
+def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs`` (``a, b``) without those whose profiles alone differ too much for a link; saved."""
+
+    @F.pandas_udf("long")
+    def difference(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(column), np.uint8).reshape(-1, PLACES).astype(np.int16) for column in batch)
+            yield pd.Series(np.abs(a - b).sum(axis=1, dtype=np.int64))
+
+    a, b = (sets.select(F.col("row").alias(c), F.col("size").alias(f"{c}_size"), F.col("profile").alias(f"{c}_profile")) for c in "ab")
+    apart = F.floor((F.col("a_size") + F.col("b_size")) * (100 - percent) / (100 + percent))
+    return saved(pairs.distinct().join(a, "a").join(b, "b").where(difference("a_profile", "b_profile") <= apart).select("a", "b"), "pairs")
 
 
 def shingles_of(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
@@ -188,26 +234,35 @@ def linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, perce
     return saved(pairs.join(left, "a").join(right, "b").where(100 * both >= percent * either).select("a", "b"), "links")
 
 
+def still_open(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of ``lists`` whose list has sets of several components, with each set's ``root``; saved."""
+    roots = saved(connected_components(links), "roots")
+    rooted = lists.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("asks").alias("any")).where("low < high and any")
+    return saved(rooted.join(several.select("key"), "key"), "open-lists")
+
+
 def set_links(docs: DataFrame, rows: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a, b`` between different sets, enough to join all that any links would join.
 
-    First every set is compared with one other: of the first sets of its lists, the one that it shares most lists
-    with. Then all pairs that meet in a list and are not joined yet are compared.
+    In each of some rounds a few sets of every list stand for it, and each set is compared with those of them, in
+    other components than its own, that it shares most with. This joins large groups by few comparisons. Then all
+    pairs that are not joined yet and share enough lists are compared.
     """
-    lists = shared_lists(rows, sets)
-    fits = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
     pair = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
-    firsts = lists.groupBy("key").agg(F.min(F.struct("node", "size")).alias("f")).select("key", F.col("f.node").alias("other"), F.col("f.size").alias("other_size"))
-    met = lists.where("asks").join(firsts, "key").where((F.col("node") != F.col("other")) & fits)
-    most = met.groupBy("node", "other").count().groupBy("node").agg(F.max_by("other", F.struct("count", -F.col("other"))).alias("other"))
-    links = linked(docs, sets, saved(most.select(*pair).distinct(), "first-pairs"), width, percent)
-    roots = saved(connected_components(links), "first-roots")
-    rooted = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed_up = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("asks").alias("any")).where("low < high and any")
-    rooted = saved(rooted.join(mixed_up.select("key"), "key"), "open-lists")
-    others = rooted.where("own").select("key", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
-    rest = rooted.where("asks").join(others, "key").where((F.col("root") != F.col("other_root")) & (F.col("other_size") <= F.col("size")) & fits)
-    return links.union(linked(docs, sets, saved(rest.select(*pair).distinct(), "other-pairs"), width, percent))
+    lists = shared_lists(rows, sets).withColumn("root", F.col("node"))
+    links = None
+    for number in range(ROUNDS):
+        order = F.struct(F.xxhash64("node", F.lit(number)), *["node", "size", "own", "exact", "root"])
+        lot = F.pmod(F.xxhash64("node", F.lit(-number)), F.lit(STANDS))
+        stands = lists.groupBy("key", lot).agg(F.min(order).alias("s")).select("key", "s.*")
+        best = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("shared"), "other")) <= TRIES
+        most = candidates(lists, stands, percent).withColumn("best", best).where("best")
+        found = linked(docs, sets, plausible(most.select(*pair), sets, percent), width, percent)
+        links = found if links is None else links.union(found)
+        lists = still_open(lists, links)
+    rest = candidates(lists, lists.where("own"), percent)
+    return links.union(linked(docs, sets, plausible(rest.select(*pair), sets, percent), width, percent))
 
 
 def overlap_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -219,7 +274,7 @@ def overlap_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     rows = indexed_sets(docs, width, percent)
     groups = saved(rows.groupBy("digest").agg(F.min("row").alias("node"), F.min("key_id").alias("least"), F.count(F.lit(1)).alias("rows"),
                                               F.min(F.when(F.size("keys") > 0, F.col("row"))).alias("signed")), "distinct-sets")
-    light = rows.select("row", "key_id", "key_text", "size", "spare")
+    light = rows.select("row", "key_id", "key_text", "size", "profile", "capacity", "spare")
     sets = saved(light.join(groups.where("signed is not null").select(F.col("signed").alias("row")), "row"), "signed-sets")
     roots = saved(connected_components(set_links(docs, rows, sets, width, percent)), "set-roots")
     rooted = groups.join(roots, F.col("signed") == roots["node"], "left").select("digest", "rows", "least", F.coalesce("root", "signed", groups["node"]).alias("root"))

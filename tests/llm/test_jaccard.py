@@ -85,7 +85,7 @@ def test_linked_sets_meet_in_units_that_neither_can_spare(percent):
         band = int(np.searchsorted(edges, len(a), "right")) - 1
         assert int(np.searchsorted(edges, len(b), "right")) - 1 - band in (0, 1)
         index = set(jaccard.segment_keys(a, band, percent)[0].tolist())
-        keys, units, spare = jaccard.segment_keys(b, band, percent)
+        keys, units, _, spare = jaccard.segment_keys(b, band, percent)
         hits = {int(u) for k, u in zip(keys.tolist(), units) if k in index}
         # The worst that sparing can do: drop the units that hit, a whole content only after its parts.
         lost = sum(2 if u % 2 == 0 and (units == u + 1).any() else 1 for u in hits if u % 2 == 0 or u - 1 not in hits)
