@@ -172,10 +172,9 @@ def shared_lists(rows: DataFrame, sets: DataFrame) -> DataFrame:
     # Leaving one out is of no use without the whole content, so it is spared first.
     met = met.withColumn("cost", F.when(F.col("exact"), whole).otherwise(F.greatest(whole, parts)))
     order = Window.partitionBy("row", "role").orderBy(F.desc("cost"), "exact", "segment")
-    spared = (F.dense_rank().over(order) <= F.get("spare", F.col("role"))) & (F.col("cost") > SHORT)
-    met = met.withColumn("spared", spared)
-    band = Window.partitionBy("row", "role")
-    gone = F.size(F.collect_set(F.when(F.col("spared"), F.struct("segment", "exact"))).over(band))
+    met = met.withColumn("place", F.dense_rank().over(order))
+    met = met.withColumn("spared", (F.col("place") <= F.get("spare", F.col("role"))) & (F.col("cost") > SHORT))
+    gone = F.coalesce(F.max(F.when(F.col("spared"), F.col("place"))).over(Window.partitionBy("row", "role")), F.lit(0))
     deep = F.max(F.when(~F.col("exact") & ~F.col("spared"), 1).otherwise(0)).over(within)
     return saved(met.select("key", F.col("row").alias("node"), "size", (F.col("role") == 0).alias("own"), "exact", (~F.col("spared")).alias("asks"),
                             (F.get("capacity", F.col("role")) - gone).alias("units"), F.when(F.col("exact"), 1 + deep).otherwise(1).alias("worth")), "lists")
