@@ -164,7 +164,7 @@ def shared_lists(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """
     keys = rows.select("row", F.explode(F.arrays_zip("keys", "units")).alias("k")).select(F.col("k.keys").alias("key"), "row", F.col("k.units").alias("unit"))
     met = keys.withColumn("length", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("length > 1")
-    met = saved(met, "shared-lists").join(sets.select("row", "size", "spare", "capacity"), "row")
+    met = saved(met, "shared-lists").repartition("row").join(sets.select("row", "size", "spare", "capacity"), "row")
     met = met.withColumns({"role": F.expr("unit & 1"), "exact": F.expr("unit & 2 = 0"), "segment": F.expr("unit div 4")})
     within = Window.partitionBy("row", "role", "segment")
     whole = F.max(F.when(F.col("exact"), F.col("length"))).over(within)
