@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabwright.operators import ensembles, forests, imbalance, preparation
 from tabwright.operators.metrics import roc_auc, weighted_f1
 from tabwright.operators.sampling import even_classes
-from tabwright.plans import leaderboard
+from tabwright.plans import importance, leaderboard
 from tabwright.plans.imbalance import thinned
 from tabwright.session import job_dir
 from tabwright.sources.models import fit_or_load
@@ -30,7 +30,7 @@ def made_up_rows(spark, count: int = 600, classes: int = 3, noise: float = 0.5,
     rng = np.random.default_rng(seed)
     x = rng.normal(size=(count, classes + 1))
     y = (x[:, :classes] + noise * rng.normal(size=(count, classes))).argmax(axis=1)
-    return spark.createDataFrame([(i, float(label), Vectors.dense(row)) for i, (row, label) in enumerate(zip(x, y))], "id long, label double, features vector").cache()
+    return spark.createDataFrame([(i, float(label), Vectors.dense(row)) for i, (row, label) in enumerate(zip(x, y))], ["id", "label", "features"]).cache()
 
 
 def test_weighted_f1(spark):
@@ -55,7 +55,7 @@ def test_ranking_by_anova(spark):
     rng = np.random.default_rng(2)
     y = rng.integers(0, 3, 300)
     x = np.stack([rng.normal(size=300), y * 2 + rng.normal(size=300), np.ones(300), y + rng.normal(size=300)], axis=1)
-    rows = spark.createDataFrame([(Vectors.dense(a), int(b)) for a, b in zip(x, y)], "f vector, y int")
+    rows = spark.createDataFrame([(Vectors.dense(a), int(b)) for a, b in zip(x, y)], ["f", "y"])
     assert preparation.anova_ranking(rows, "f", "y") == [1, 3, 0, 2]
 
 
@@ -97,7 +97,7 @@ def test_one_model_for_each_class(spark):
 def test_rare_class_is_found(spark, fit):
     rng = np.random.default_rng(5)
     rows = [(i, float(i < 40), Vectors.dense(rng.normal(size=3) + (1.5 if i < 40 else 0))) for i in range(1500)]
-    rows = spark.createDataFrame(rows, "id long, label double, features vector").cache()
+    rows = spark.createDataFrame(rows, ["id", "label", "features"]).cache()
     found = fit(rows, "id")(rows).cache()
     assert found.columns == ["id", "label", "features", "chance"] and roc_auc(found, "label", "chance").first().roc_auc > 0.9
     assert found.where("label = 1 and chance >= 0.5").count() > 30 > found.where("label = 0 and chance >= 0.5").count() / 20
@@ -119,3 +119,15 @@ def test_attack_models(spark, sf01):
     path = f"{job_dir(spark, 'attack-model', sf01)}/{board[0].model}"
     model, loaded = fit_or_load(spark, path, lambda: None)
     assert loaded and model.transform(flows).count() == flows.count()
+
+
+def test_donors_are_a_permutation(spark):
+    rows = spark.range(500).select("id", F.array(F.col("id").cast("double")).alias("x"))
+    found = importance.with_donors(rows, "id").collect()
+    assert sorted(r.donor[0] for r in found) == list(range(500)) and sum(r.donor == r.x for r in found) < 10
+
+
+def test_consensus_of_ranks(spark):
+    rows = [("a", "m", 3.0), ("b", "m", 1.0), ("c", "m", 1.0), ("a", "n", None), ("b", "n", 9.0), ("c", "n", -1.0)]
+    found = importance.consensus(spark.createDataFrame(rows, "feature string, method string, value double"))
+    assert sorted(map(tuple, found.collect())) == [("a", 2.0, 1.0, 3.0), ("b", 1.75, 2.5, 1.0), ("c", 2.25, 2.5, 2.0)]
