@@ -54,7 +54,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         size = self.tokenizer.get_vocab_size()
         self.widths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
         self.remember, self.known, self.older = remember, {}, {}
@@ -67,13 +67,17 @@ class WordEncoder:
         """The ids of each text, looking up the words of about ``together`` characters at a time."""
         held, size = [], 0
         for text in texts:
-            held.append([s.split(" ") for s in slices(text)] if text else [])
+            held.append([self._parts(s) for s in slices(text)] if text else [])
             size += len(text or "")
             if size >= together:
                 yield from self._encode(held)
                 held, size = [], 0
         yield from self._encode(held)
 
+    def _parts(self, text: str) -> list[str]:
+        """The words of ``text``, or all of it if it holds a special token's string, which has an id of its own."""
+        return [text] if any(token in text for token in self.special) else text.split(" ")
+
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 

@@ -13,13 +13,12 @@ from tabwright.llm import packing, token_files, tokens
 
 # Made-up texts with odd spacing, scripts and a special token's string.
 TEXTS = ["", None, " ", "one", "a b  c", " leading", "trailing ", "line\nbreak \n x", "don't stop 12 34!", "café   你好 \U0001f600 x",
-         "<|endoftext|> y", "\t\ttabs\there", "x" * 3000 + " y" * 5000]
+         "<|endoftext|> y", "some words before<|endoftext|>and  after <|endoftext|>", "<|endoftext|> ", "\t\ttabs\there", "x" * 3000 + " y" * 5000]
 
 
 @pytest.fixture(scope="module")
 def plain():
     t = Tokenizer.from_file(tokens.tokenizer_file())
-    t.encode_special_tokens = True
     return lambda text: t.encode(text or "", add_special_tokens=False).ids
 
 
