@@ -23,12 +23,15 @@ CONTAINED = 0.8
 BANDS = 24
 
 NOTICE_COLUMNS = "license string, notice string, named string"
-#: Usual short notices and opening sentences of public licences, and the words (five at least) that tell each from its relatives.
+#: Names as short notices give them, whatever words lead to them, and opening sentences of public licences, and the words (five at least) that tell each from its relatives.
 NOTICES = [
     ("All rights reserved", "All rights reserved.", None),
-    ("MIT", "Released under the MIT License.", None),
+    ("MIT", "the MIT License", None),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction", None),
+    ("MIT", "SPDX-License-Identifier: MIT", None),
+    ("BSD", "BSD 2-Clause License", None),
+    ("BSD", "BSD 3-Clause License", None),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache License, Version 2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", "General Public License, version 3"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.", "General Public License, version 2"),
@@ -41,16 +44,17 @@ NOTICES = [
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3.", "Affero General Public License, version 3"),
     ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
              "Public License as published by the Free Software Foundation", "GNU Affero General Public License"),
-    ("ISC", "Released under the ISC License.", None),
+    ("ISC", "the ISC License", None),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies", None),
     ("Unlicense", "This is free and unencumbered software released into the public domain.", None),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met", None),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", None),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0.", None),
+    ("CC-BY-NC-4.0", "CC BY-NC 4.0", None),
+    ("CC-BY-SA-4.0", "CC BY-SA 4.0", None),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Attribution-ShareAlike 4.0 International"),
-    ("CC0-1.0", "Licensed under CC0 1.0.", None),
+    ("CC-BY-4.0", "CC BY 4.0", None),
+    ("CC0-1.0", "CC0 1.0", None),
     ("CC0-1.0", "has waived all copyright and related or neighboring rights to", None),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "Creative Commons Attribution 4.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Public License, v. 2.0"),
