@@ -31,6 +31,9 @@ PATTERNS = {
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: Characters that the match of a kind can begin with, and go on with until something else decides.
+RUNS = {"email": "A-Za-z0-9._%+-", "ip": "0-9"}
+RUN_STARTS = {kind: re.compile(f"(?<![{run}]){PATTERNS[kind].pattern}") for kind, run in RUNS.items()}
 SAMPLE_REGIONS = 250
 SAMPLE_WIDEST = 80
 SEED = b"stretches"
@@ -55,13 +58,28 @@ def _holds(kind: str, found: str) -> bool:
     return kind == "email" or (9 <= len(digits) <= 15 if kind == "phone" else 13 <= len(digits) <= 19 and luhn(digits))
 
 
+def matches(kind: str, text: str) -> Iterator[re.Match]:
+    """The leftmost matches of a kind that don't overlap.
+
+    If any start in a run of characters leads to a match, the first one does. So only that is tried, and the time
+    grows with the length of a run, not with its square.
+    """
+    if kind not in RUNS:
+        yield from PATTERNS[kind].finditer(text)
+        return
+    at = 0
+    while found := PATTERNS[kind].match(text, at) or RUN_STARTS[kind].search(text, at):
+        yield found
+        at = found.end()
+
+
 def pattern_spans(text: str) -> list[Span]:
     """``(kind, start, end)`` of every match that holds, kinds as numbers in the order of ``KINDS``."""
     found = []
     for k, kind in enumerate(KINDS):
         if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
             continue
-        found += [(k, m.start(), m.end()) for m in PATTERNS[kind].finditer(text) if _holds(kind, m[0])]
+        found += [(k, m.start(), m.end()) for m in matches(kind, text) if _holds(kind, m[0])]
     return found
 
 
