@@ -4,7 +4,8 @@ Repeated passages come from a suffix array over a text's words. The longest
 prefix that a suffix shares with a neighbour in that order is the longest
 passage starting there that occurs again, so the shared prefixes give all
 maximal repeated passages. The union of their spans and the longest of them
-are limited, and so is the share of symbols.
+are limited: a text may repeat a tenth of its words in passages of ten words
+or more, while short phrases may recur more often.
 """
 
 from __future__ import annotations
@@ -21,9 +22,8 @@ from tabwright.llm.rows import documents
 LEAST_WORDS = 10
 WINDOW = 5
 PASSAGE = 10
-MOST_COVERED = 0.2
+MOST_COVERED = 0.1
 MOST_REPEATED = 50
-MOST_SYMBOLS = 0.05
 BLOCK_WORDS = 500_000
 FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "base_failed boolean, covered double, longest_repeat long, kept boolean")
@@ -111,8 +111,7 @@ def measure(texts: list[str | None]) -> pd.DataFrame:
     out["base_failed"] = (counts < LEAST_WORDS) | (100 * repeated > 20 * counts)
     out["covered"] = passages / np.maximum(counts, 1)
     out["longest_repeat"] = most
-    out["kept"] = (~out["base_failed"] & (out["covered"] <= MOST_COVERED) & (most <= MOST_REPEATED)
-                   & (out["n_symbols"] <= MOST_SYMBOLS * out["word_chars"]))
+    out["kept"] = ~out["base_failed"] & (out["covered"] <= MOST_COVERED) & (most <= MOST_REPEATED)
     return out
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -220,6 +221,37 @@ def test_quality(spark, folder, table):
     assert repeats.longest_repeat >= 60 and not repeats.base_failed and not repeats.kept
 
 
+def test_each_limit_on_repeats_rejects(spark):
+    word = (f"w{i}" for i in range(10**6)).__next__
+    fresh = lambda n: " ".join(word() for _ in range(n))
+    long, short, phrases = fresh(60), [fresh(12) for _ in range(5)], [fresh(8) for _ in range(5)]
+    texts = [" ".join([fresh(700), long, fresh(100), long]),  # 13% repeated, one passage of 60 words
+             " ".join([fresh(900), long, fresh(900), long]),  # 6% repeated, one passage of 60 words
+             " ".join(s for p in short for s in (fresh(60), p, fresh(70), p)),  # 16% repeated in short passages
+             " ".join(s for p in short for s in (fresh(160), p, fresh(170), p)),  # 7% repeated in short passages
+             " ".join(s for p in phrases for s in (fresh(60), p, fresh(70), p)),  # 11% repeated in phrases of 8 words
+             fresh(50).replace("w", "#*|<")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", repetition.repetition("text").alias("m"))
+    found = {r.id: r.m for r in docs.collect()}
+    assert not any(m.base_failed for m in found.values())
+    assert [found[i].kept for i in range(6)] == [False, False, False, True, True, True]
+    assert found[1].covered < 0.1 and found[2].longest_repeat == 12
+
+
+def test_patterns_match_as_if_every_start_were_tried():
+    rng = random.Random(8)
+    for _ in range(3000):
+        text = "".join(rng.choices("a1._@-% ", [3, 4, 4, 1, 3, 1, 1, 1], k=40))
+        for kind in pii.KINDS:
+            assert [m.span() for m in pii.matches(kind, text)] == [m.span() for m in pii.PATTERNS[kind].finditer(text)]
+
+
+def test_long_runs_take_little_time():
+    start = time.monotonic()
+    assert pii.pattern_spans("1" * 10**6 + " " + "a" * 10**6 + "@ 10.1.1.1") == [(1, 2 * 10**6 + 3, 2 * 10**6 + 11)]
+    assert time.monotonic() - start < 10
+
+
 def test_languages(spark, folder, table):
     found = by_id(language.document_languages(spark, folder))
     for i, text, lang in zip(table.doc_id, table.text, table.lang):
@@ -251,6 +283,12 @@ def test_every_listed_notice_is_found(spark):
     assert found[:-3] == [{kind} for kind in kinds] and found[-3:] == [{"All rights reserved"}, set(), set()]
 
 
+def test_usual_wordings_are_found(spark):
+    texts = {"Licensed under the MIT License.": "MIT", "Licensed under CC BY 4.0.": "CC-BY-4.0", "Distributed under the ISC License.": "ISC",
+             "Released under the BSD 3-Clause License.": "BSD", "SPDX-License-Identifier: MIT": "MIT"}
+    assert licences_of(spark, [f"first line\n{t}\nlast line" for t in texts]) == [{name} for name in texts.values()]
+
+
 def test_other_versions_are_other_licences(spark):
     gpl = "This work is licensed under the GNU General Public License, version {}."
     mpl = "This Source Code Form is subject to the terms of the Mozilla Public License, v. {}."
