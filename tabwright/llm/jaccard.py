@@ -176,8 +176,14 @@ def shared_lists(rows: DataFrame, sets: DataFrame) -> DataFrame:
     met = met.withColumn("spared", (F.col("place") <= F.get("spare", F.col("role"))) & (F.col("cost") > SHORT))
     gone = F.coalesce(F.max(F.when(F.col("spared"), F.col("place"))).over(Window.partitionBy("row", "role")), F.lit(0))
     deep = F.max(F.when(~F.col("exact") & ~F.col("spared"), 1).otherwise(0)).over(within)
-    return saved(met.select("key", F.col("row").alias("node"), "size", (F.col("role") == 0).alias("own"), "exact", (~F.col("spared")).alias("asks"),
-                            (F.get("capacity", F.col("role")) - gone).alias("units"), F.when(F.col("exact"), 1 + deep).otherwise(1).alias("worth")), "lists")
+    met = met.withColumns({"gone": gone, "worth": F.when(F.col("exact"), 1 + deep).otherwise(1)})
+    # A linked set shares at least so many units; most sets meet others in fewer lists than that and needn't ask at all.
+    least = F.get("spare", F.col("role")) - F.col("gone") + 1
+    offered = F.sum(F.when(~F.col("spared"), F.col("worth")).otherwise(0)).over(Window.partitionBy("row", "role"))
+    met = saved(met.select("key", F.col("row").alias("node"), "size", (F.col("role") == 0).alias("own"), "exact", (~F.col("spared") & (offered >= least)).alias("asks"),
+                           (F.get("capacity", F.col("role")) - F.col("gone")).alias("units"), "worth"), "met-lists")
+    asked = saved(met.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("asks").alias("any")).where("n > 1 and any").select("key"), "asked-lists")
+    return saved(met.join(asked, "key", "left_semi"), "lists")
 
 
 def candidates(asking: DataFrame, others: DataFrame, percent: int) -> DataFrame:
