@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tabwright.operators import transforms
-from tabwright.plans.forecast import COLUMNS, fit_forecast, forecast
+from tabwright.plans.forecast import fit_forecast, forecast
 from tabwright.sources.columns import read_columns, write_columns
 
 
