@@ -60,6 +60,7 @@ def close_pairs(nodes: DataFrame, distance: int = DISTANCE) -> DataFrame:
 
     With ``distance // 2 + 1`` segments, two bits of difference in each would be too many, so one segment
     differs by one bit at most. A pair is emitted only under the first variant that it shares.
+    The variants are many times larger than ``nodes``, which Spark's estimate leaves out, so a shuffled join is asked for.
     """
     count = distance // 2 + 1
     edges = [64 * i // count for i in range(count + 1)]
@@ -77,7 +78,7 @@ def close_pairs(nodes: DataFrame, distance: int = DISTANCE) -> DataFrame:
         own = (F.col("bit") >= edges[i]) & (F.col("bit") < edges[i + 1])
         here = own & ((within[i] == 1) | (F.col("bit") == edges[i]))
         first = F.when(within[i] <= 1, here).otherwise(first)
-    pairs = left.join(right, ["bit", "rest"]).where((F.col("a") < F.col("b")) & (F.bit_count(differ) <= distance) & first)
+    pairs = left.join(right.hint("merge"), ["bit", "rest"]).where((F.col("a") < F.col("b")) & (F.bit_count(differ) <= distance) & first)
     return pairs.select("a", "b")
 
 

@@ -107,7 +107,8 @@ def near_words(words: DataFrame, longest: int = LONGEST, share: int = FREQUENT)
     """``word, n, near, near_n``: every word with each other one that takes one inserted, deleted or replaced character."""
     lists = gram_lists(words, frequent_grams(words, longest, share), longest)
     other = lists.select("list", F.col("longer").alias("same"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    met = lists.where("longer").join(other, "list").where(~F.col("same") | (F.col("word") < F.col("near")))
+    # A word is in many lists, which Spark's estimate leaves out: without the hint it might broadcast them all.
+    met = lists.where("longer").join(other.hint("merge"), "list").where(~F.col("same") | (F.col("word") < F.col("near")))
     pairs = saved(met.where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n").distinct(), "near-words")
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
 

@@ -182,6 +182,12 @@ def test_close_pairs_lose_none(spark):
     assert {tuple(r) for r in rows} == want and len(rows) == len(want)
 
 
+def test_variants_of_fingerprints_are_never_broadcast(spark, capsys):
+    simhash.close_pairs(spark.range(100).withColumnRenamed("id", "fp")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_texts(spark, folder, table):
     check_repeats(table, by_id(digest_index.repeated_documents(spark, folder)))
 
