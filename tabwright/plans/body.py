@@ -50,8 +50,14 @@ FROM l GROUP BY gender, column_name
 
 
 def moments(spark: SparkSession, folder: str) -> DataFrame:
-    """Skewness and excess kurtosis of each measure in the g, G and b conventions (n ≥ 4)."""
-    e = load_table(spark, folder, "exams", MEASURES_BMI)
+    """Skewness and excess kurtosis of each measure in the g, G and b conventions (n ≥ 4).
+
+    Some column names differ only by case. The table belongs to a session of its own that tells them apart, so
+    that it can be written; the settings of ``spark`` stay as they are.
+    """
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    e = load_table(exact, folder, "exams", MEASURES_BMI)
     m = stats.shape_moments(e, MEASURES_BMI, min_n=4)
     return m.select("column_name", "n", "g1", "adj_G1", "b1", "g2", "adj_G2", "b2").toDF(
         "column_name", "n", "g1", "G1", "b1", "g2", "G2", "b2")

@@ -34,3 +34,12 @@ def test_pca_matches_numpy(spark, sf01):
     cum = np.cumsum(vals / vals.sum())
     assert [r.needed for r in got] == [i == int(np.argmax(cum >= 0.9)) for i in range(len(vals))]
     assert abs(got[-1].cumulative - 1.0) < 1e-9
+
+
+def test_moments_can_be_written(spark, sf01, tmp_path):
+    import pyarrow.dataset
+    body.moments(spark, sf01).write.parquet(str(tmp_path / "moments"))
+    written = pyarrow.dataset.dataset(tmp_path / "moments").to_table()
+    assert written.column_names == ["column_name", "n", "g1", "G1", "b1", "g2", "G2", "b2"]
+    assert written.num_rows == len(body.MEASURES_BMI)
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
