@@ -43,3 +43,14 @@ def test_moments_can_be_written(spark, sf01, tmp_path):
     assert written.column_names == ["column_name", "n", "g1", "G1", "b1", "g2", "G2", "b2"]
     assert written.num_rows == len(body.MEASURES_BMI)
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_rank_tables_are_never_broadcast(spark, capsys):
+    from pyspark.sql import functions as F
+
+    from tabwright.operators import stats
+    rows = spark.range(100).select(F.col("id").cast("double").alias("x"), (F.col("id") % 7).cast("double").alias("y"))
+    ranked = stats.spearman_pairs(rows, ["x", "y"])
+    ranked.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin [col_a") == 2
