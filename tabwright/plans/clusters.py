@@ -16,6 +16,7 @@ from tabwright.operators.clustering import (assign_clusters, best_kmeans, dbscan
                                             kmeans_runs, silhouettes, standardize_population)
 from tabwright.operators.sampling import sample_rows
 from tabwright.plans.sensors import flag_readings, split_lat_long
+from tabwright.session import saved
 from tabwright.sources.tables import load_table
 
 MEASURES = ["BMXWT", "BMXHT", "BMXWAIST"]
@@ -86,10 +87,10 @@ def sensor_site_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def dbscan_sensor_sites(spark: SparkSession, folder: str, eps: float = 0.5, min_samples: int = 3) -> DataFrame:
     """DBSCAN of devices on standardised position and mean temperature; noise is −1."""
-    points = standardize_population(sensor_site_points(spark, folder).na.drop(subset=SITE_FEATURES), SITE_FEATURES)
+    sites = saved(sensor_site_points(spark, folder), "sites")
+    points = saved(standardize_population(sites.na.drop(subset=SITE_FEATURES), SITE_FEATURES), "site-points")
     clustered = dbscan(points, "Device_id", SITE_FEATURES, eps, min_samples)
-    all_devices = load_table(spark, folder, "sensor_readings", ["Device_id"]).distinct()
-    return all_devices.join(clustered, "Device_id", "left").select(
+    return sites.select("Device_id").join(clustered, "Device_id", "left").select(
         "Device_id", F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"),
         F.coalesce("is_core", F.lit(False)).alias("is_core"))
 

@@ -66,13 +66,16 @@ def row_checks(ts: Column | None = None) -> dict[str, Column]:
 
 
 def copy_counts(df: DataFrame, name: str = "dup_count") -> DataFrame:
-    """Each row with the number of rows equal to it in all columns."""
+    """Each row with the number of rows equal to it in all columns.
+
+    Readings compress so well that a large table may look small enough to broadcast, so a shuffled join is asked for.
+    """
     cols = df.columns
     keyed = df.withColumn("_rk", F.xxhash64(*[F.col(f"`{c}`") for c in cols]))
     counts = keyed.groupBy("_rk", *[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias(name))
     counts = counts.select("_rk", *[F.col(f"`{c}`").alias(f"_c_{i}") for i, c in enumerate(cols)], name)
     on = [keyed["_rk"] == counts["_rk"]] + [keyed[f"`{c}`"].eqNullSafe(counts[f"_c_{i}"]) for i, c in enumerate(cols)]
-    return keyed.join(counts, on, "inner").select(*[keyed[f"`{c}`"] for c in cols], counts[name])
+    return keyed.join(counts.hint("merge"), on, "inner").select(*[keyed[f"`{c}`"] for c in cols], counts[name])
 
 
 def flag_readings(readings: DataFrame, strict: bool = False) -> DataFrame:

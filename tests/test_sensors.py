@@ -31,6 +31,15 @@ def test_time_formats(spark):
     assert got == [t, t, t, None, None, None, None, t]
 
 
+def test_readings_are_never_broadcast_to_count_copies(spark, capsys):
+    readings = spark.createDataFrame([("a", 1.5), ("a", 1.5), (None, None)], "device string, value double")
+    counted = sensors.copy_counts(readings)
+    counted.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted(r.dup_count for r in counted.collect()) == [1, 2, 2]
+
+
 def test_strict_mode_fails_and_quarantine_holds_failures(spark, odd):
     readings = load_table(spark, odd, "sensor_readings")
     out = tempfile.mkdtemp(prefix="tw-quarantine-")
