@@ -27,14 +27,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tabwright.plans.sensors import parse_reading_time, row_checks
 
 NO_SITE = "(none)"
+BATCH_BYTES = 1 << 30
+# Into how many files at most a batch writes the readings of one site.
+SITE_FILES = 16
 
 
-def _read_landing(spark: SparkSession, landing: str, schema, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def _read_landing(spark: SparkSession, landing: str, schema, files_per_batch: int | None) -> DataFrame:
+    """The files of ``landing`` as a stream, in batches of ``files_per_batch`` files or else of ``BATCH_BYTES``.
+
+    Every batch costs a commit of the whole state, so many small files should share one.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(landing)
 
 
 def start_intake(spark: SparkSession, landing: str, schema, checkpoint: str, out_dir: str,
-                 files_per_batch: int = 8, once: bool = True) -> StreamingQuery:
+                 files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
     """Start the intake stream: drop repeats, reject unreadable rows, route kept rows by site.
 
     With ``once`` the query processes what has landed and stops.
@@ -46,6 +54,8 @@ def start_intake(spark: SparkSession, landing: str, schema, checkpoint: str, out
     bad = checks["no_device"] | checks["bad_time"] | checks["temp_out"] | checks["humidity_out"]
     routed = unique.select(*cols, F.when(bad, F.lit("rejected")).otherwise(F.lit("kept")).alias("status"),
                            F.coalesce(F.col("SensorLocation"), F.lit(NO_SITE)).alias("site"))
+    # Otherwise every task of the deduplication would write a file for every site.
+    routed = routed.repartition("status", "site", F.pmod(F.xxhash64(*cols), F.lit(SITE_FILES)))
     writer = (routed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .partitionBy("status", "site").outputMode("append"))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
