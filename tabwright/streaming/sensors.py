@@ -70,14 +70,14 @@ def intake_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_daily_means(spark: SparkSession, routed_dir: str, schema, checkpoint: str, out_dir: str,
-                      files_per_batch: int = 8, once: bool = True) -> StreamingQuery:
+                      files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
     """Start the daily-mean stream over the intake's kept readings.
 
     Days are the local calendar days of the reading time, not of arrival, so
     a late reading updates its own day whenever it comes; the state holds one
     (count, sum) per site and day.
     """
-    kept = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(routed_dir)
+    kept = (_read_landing(spark, routed_dir, schema, files_per_batch)
             .where((F.col("status") == "kept") & F.col("AirTemperature").isNotNull()))
     daily = kept.groupBy("site", F.to_date(parse_reading_time(F.col("Time"))).alias("day")).agg(
         F.count(F.lit(1)).alias("readings"), F.sum("AirTemperature").alias("temp_sum"))
