@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 import xxhash
@@ -29,18 +29,23 @@ LEAST_COUNT = 2
 FACTOR = 10
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, n``: every run of Latin letters in ``text`` (A-Z in lower case) and how often it occurs."""
+def letter_runs(text: str | None) -> list[str]:
+    """The runs of Latin letters in ``text``, A-Z in lower case."""
+    return RUN.findall(text.encode("utf-8", "replace").lower().decode()) if text else []
+
+
+def word_counts(docs: DataFrame, columns: Sequence[str] = ("text",), find: Callable[..., list[str]] = letter_runs) -> DataFrame:
+    """``word, n``: every word that ``find`` returns for the values of ``columns``, and how often it occurs."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = Counter()
-            for text in batch["text"].dropna():
-                found.update(RUN.findall(text.encode("utf-8", "replace").lower().decode()))
+            for values in zip(*(batch[c] for c in columns)):
+                found.update(find(*values))
             if found:
                 yield pd.DataFrame({"word": list(found), "n": list(found.values())})
 
-    return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(*columns).mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def frequent_grams(words: DataFrame, longest: int = LONGEST, share: int = FREQUENT) -> frozenset[str]:
@@ -125,14 +130,17 @@ def last_forms(forms: DataFrame, factor: int = FACTOR) -> DataFrame:
     return roots
 
 
-def spelling_variants(docs: DataFrame, least_length: int = LEAST_LENGTH, least_count: int = LEAST_COUNT, factor: int = FACTOR) -> DataFrame:
+def spelling_variants(docs: DataFrame, least_length: int = LEAST_LENGTH, least_count: int = LEAST_COUNT, factor: int = FACTOR,
+                      columns: Sequence[str] = ("text",), find: Callable[..., list[str]] = letter_runs) -> DataFrame:
     """``word, form, root, n, n_near, form_n`` for every word of at least that length and number of occurrences.
 
     ``n_near`` counts the near words. ``form`` is the most frequent of them (the first in code-point order if
     several are) if it occurs at least ``factor`` times as often as the word, else null; ``root`` is the last form
     that following forms leads to, or the word itself. Null and empty texts have no words.
+    Words are the runs of Latin letters in ``text``, unless ``find`` returns others for the values of ``columns``. It runs
+    where words are counted, which takes less memory than a Python function that prepares the texts before.
     """
-    words = saved(word_counts(docs).where((F.char_length("word") >= least_length) & (F.col("n") >= least_count)), "words")
+    words = saved(word_counts(docs, columns, find).where((F.char_length("word") >= least_length) & (F.col("n") >= least_count)), "words")
     best = near_words(words).groupBy("word", "n").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best"))
     often = -F.col("best.n") >= factor * F.col("n")
     found = saved(best.select("word", "n_near", F.when(often, F.col("best.near")).alias("form"), F.when(often, -F.col("best.n")).alias("form_n")), "forms")

@@ -80,3 +80,12 @@ def test_every_near_pair_shares_a_list(longest, grams):
 def test_no_words(spark):
     for rows in ([], [(None,), ("",), ("1 2",), ("once only words",)]):
         assert spelling.spelling_variants(spark.createDataFrame(rows, "text string")).count() == 0
+
+
+def test_words_of_several_columns_are_found_while_counting(spark, capsys):
+    docs = spark.createDataFrame([("a", "x y"), (None, "x"), ("b", None)], "prefix string, text string")
+    counts = spelling.word_counts(docs, ["prefix", "text"], lambda prefix, text: [f"{prefix or ''}{w}" for w in (text or "").split()])
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert "MapInPandas" in plan and "EvalPython" not in plan
+    assert {r.word: r.n for r in counts.collect()} == {"ax": 1, "ay": 1, "x": 1}
