@@ -10,7 +10,7 @@ in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +31,7 @@ ROUNDS = 1
 PLACES = 256
 STANDS = 16
 TRIES = 3
+LOT = 32
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
 
@@ -186,11 +187,28 @@ def shared_lists(rows: DataFrame, sets: DataFrame) -> DataFrame:
     return saved(met.join(asked, "key", "left_semi"), "lists")
 
 
-def candidates(asking: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """``node, other, shared``: pairs of different components that share as many units as linked sets of their sizes must."""
-    others = others.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "own", "exact", "root")])
+def in_lots(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sets that ask in each list, in lots of about ``LOT``, and its band's own sets once for every lot.
+
+    ``asking`` says how many sets ask in the list. A list is met in pairs, so a long one would keep a single task busy;
+    its lots go to different tasks.
+    """
+    lots = F.ceil(F.col("asking") / LOT)
+    asking = lists.where("asks").withColumn("lot", F.pmod(F.xxhash64("node"), lots))
+    return asking, lists.where("own").withColumn("lot", F.explode(F.sequence(F.lit(0).cast("long"), lots - 1)))
+
+
+def candidates(asking: DataFrame, others: DataFrame, percent: int, within: Sequence[str] = ("key",), once: bool = False) -> DataFrame:
+    """``node, other, shared``: pairs of different components that share as many units as linked sets of their sizes must.
+
+    Sets meet where they agree in the columns ``within``. With ``once`` only the larger set of a pair asks for the other:
+    what a set can spare is reckoned for partners up to its own size, so that the larger one finds all linked pairs.
+    """
+    others = others.select(*within, *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "own", "exact", "root")])
     fits = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
-    met = asking.where("asks").join(others, "key").where((F.col("root") != F.col("other_root")) & fits & F.expr("(own or other_own) and (exact or other_exact)"))
+    met = asking.where("asks").join(others, [*within]).where((F.col("root") != F.col("other_root")) & fits & F.expr("(own or other_own) and (exact or other_exact)"))
+    if once:
+        met = met.where(F.struct("size", "node") > F.struct("other_size", "other_node"))
     worth = F.when(F.col("other_exact"), F.col("worth")).otherwise(1)
     apart = F.floor((F.col("size") + F.col("other_size")) * (100 - percent) / (100 + percent))
     counted = met.groupBy("node", F.col("other_node").alias("other"), "own").agg(F.sum(worth).alias("shared"), F.first(F.col("units") - apart).alias("least"))
@@ -240,11 +258,14 @@ def linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, perce
 
 
 def still_open(lists: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of ``lists`` whose list has sets of several components, with each set's ``root``; saved."""
+    """The rows of ``lists`` whose list has sets of several components, with each set's ``root``; saved.
+
+    ``asking`` is the number of sets that ask in the list.
+    """
     roots = saved(connected_components(links), "roots")
-    rooted = lists.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    several = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("asks").alias("any")).where("low < high and any")
-    return saved(rooted.join(several.select("key"), "key"), "open-lists")
+    rooted = lists.drop("root", "asking").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count_if("asks").alias("asking")).where("low < high and asking > 0")
+    return saved(rooted.join(several.select("key", "asking"), "key"), "open-lists")
 
 
 def set_links(docs: DataFrame, rows: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
@@ -266,7 +287,7 @@ def set_links(docs: DataFrame, rows: DataFrame, sets: DataFrame, width: int, per
         found = linked(docs, sets, plausible(most.select(*pair), sets, percent), width, percent)
         links = found if links is None else links.union(found)
         lists = still_open(lists, links)
-    rest = candidates(lists, lists.where("own"), percent)
+    rest = candidates(*in_lots(lists), percent, ("key", "lot"), once=True)
     return links.union(linked(docs, sets, plausible(rest.select(*pair), sets, percent), width, percent))
 
 

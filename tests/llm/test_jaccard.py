@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabwright.llm import jaccard
 
@@ -90,3 +91,17 @@ def test_linked_sets_meet_in_units_that_neither_can_spare(percent):
         # The worst that sparing can do: drop the units that hit, a whole content only after its parts.
         lost = sum(2 if u % 2 == 0 and (units == u + 1).any() else 1 for u in hits if u % 2 == 0 or u - 1 not in hits)
         assert lost > spare
+
+
+def test_long_lists_are_met_in_lots(spark):
+    """The sets that ask in a long list are dealt to many tasks, and each pair of the list is still found, once."""
+    count = 20 * jaccard.LOT
+    lists = spark.range(count).select(
+        F.lit(1).alias("key"), F.col("id").alias("node"), (20 + F.col("id") % 2).alias("size"), F.lit(True).alias("own"), F.lit(True).alias("exact"),
+        F.lit(True).alias("asks"), F.lit(4).alias("units"), F.lit(1).alias("worth"), F.col("id").alias("root"), F.lit(count).alias("asking"))
+    asking, others = jaccard.in_lots(lists)
+    lots = [r["count"] for r in asking.groupBy("key", "lot").count().collect()]
+    assert sum(lots) == count and len(lots) == 20 and max(lots) <= 3 * jaccard.LOT
+    pairs = jaccard.candidates(asking, others, 80, ("key", "lot"), once=True)
+    assert pairs.count() == pairs.select(F.least("node", "other"), F.greatest("node", "other")).distinct().count() == count * (count - 1) // 2
+    assert pairs.where("node % 2 < other % 2").count() == 0
