Source mix: read each text once for its words and once for its symbols

Symptom: op6_source_mix takes most of its CPU time in the one stage that reads the texts, though it only counts words and symbols there.
Evidence: That stage had 33 of the query's task seconds on 0.10 GB. Its plan ran the same regular expression three times for each text, and translate() looked up every character.
Fix: One regular expression keeps the first letter of each word, and their number is the word count; another one removes the symbols.
Effect: at 0.6 GB of input CPU 294 -> 245 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1941 -> 965 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 6.24 GB, longest task 45 -> 20 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 219 -> 151 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -14,24 +14,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.rows import GAP, documents
+from tabwright.llm.rows import documents
 from tabwright.operators.ordered import row_number_in_group, running_sum
 from tabwright.session import saved
 
 PATTERN = (5.0, 2.0, 1.0)
+WORD_OR_GAP = r"^[\x20\x09-\x0D]+|([^\x20\x09-\x0D])[^\x20\x09-\x0D]*[\x20\x09-\x0D]*"
+SYMBOLS = r"[0-9#*$%&|<>{}\[\]\\^~=+_@/]+"
 
 
 def word_count(text: str = "text") -> Column:
-    """Words between ASCII white space; 0 for null."""
-    tight = F.trim(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), GAP, " "))
-    return F.when(tight == "", 0).otherwise(F.length(tight) - F.length(F.replace(tight, F.lit(" "), F.lit(""))) + 1).cast("long")
+    """Words between ASCII white space; 0 for null.
+
+    The text is read once: only the first letter of each word is kept, and these are counted.
+    """
+    letters = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), WORD_OR_GAP, "$1")
+    return F.length(letters).cast("long")
 
 
 def quality_weight(text: str = "text") -> Column:
     """From 0.1 to 1: the share of the text's characters that aren't digits or symbols."""
     c = F.coalesce(F.col(text), F.lit(""))
-    plain = F.translate(c, "0123456789#*$%&|<>{}[]\\^~=+_@/", "")
-    return 0.1 + 0.9 * F.length(plain) / F.greatest(F.length(c), F.lit(1))
+    return 0.1 + 0.9 * F.length(F.regexp_replace(c, SYMBOLS, "")) / F.greatest(F.length(c), F.lit(1))
 
 
 def sampling_key(seed: int, doc_id: str = "doc_id", text: str = "text") -> Column:

@@ -206,6 +206,18 @@ def test_source_mix(spark, folder, table):
     check_mix(table, by_id(mixing.mixed_words(spark, folder)))
 
 
+def test_words_and_weights_of_odd_texts(spark):
+    """Each text is searched once for its words and once for its symbols."""
+    texts = {None: (0, 0), "": (0, 0), " ": (0, 1), "\n\t a": (1, 4), " a\x00b\u00a0c \r\n": (1, 9), "\U0001f600\U0001f600 1 \u00fc": (3, 5), "$1 \\ {a}[^~] ": (3, 4)}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = docs.select("text", mixing.word_count().alias("words"), mixing.quality_weight().alias("weight"))
+    for r in found.collect():
+        words, plain = texts[r.text]
+        assert r.words == words and r.weight == pytest.approx(0.1 + 0.9 * plain / max(1, len(r.text or ""))), r
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 2 and "translate(" not in plan
+
+
 def test_shards(spark, folder, table):
     check_shards(table, by_id(hilbert.sharded_documents(spark, folder)))
 
